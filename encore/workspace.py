@@ -36,3 +36,10 @@ def table_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for a job's output over the given inputs, so reruns resume."""
     key = hashlib.sha1("\x00".join(inputs).encode("utf-8")).hexdigest()[:16]
     return f"{shared_dir(spark)}/{ROOT}/{job}/{key}"
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
