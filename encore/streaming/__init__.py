@@ -1,0 +1,2 @@
+"""Structured Streaming versions of the ingest, de-duplication, counting and
+sessionizing jobs."""
