@@ -52,6 +52,11 @@ def _series(pdf: pd.DataFrame, date: str, value: str, fill_missing: bool) -> tup
     return vals.to_numpy(dtype=float), dates.reset_index(drop=True)
 
 
+def _empty(cols: list[str]) -> pd.DataFrame:
+    """An empty frame whose columns Arrow can cast to any Spark type."""
+    return pd.DataFrame({c: pd.Series([], dtype=object) for c in cols})
+
+
 def _prepare(df: DataFrame, keys: list[str], date: str, value: str) -> DataFrame:
     return df.select(*keys, F.col(date).alias("_date"), F.col(value).cast("double").alias("_y")).repartition(
         _partitions(df), *keys
@@ -152,7 +157,7 @@ def backtest_per_key(
         y, dates = _series(pdf, "_date", "_y", False)
         cols = keys + ["date", "actual", "predicted", "absolute_error", "status"]
         if len(y) <= holdout:
-            return pd.DataFrame({c: [] for c in cols})
+            return _empty(cols)
         train, test = y[:-holdout], y[-holdout:]
         f = sarima.fit(train, season, min_days)
         if f.status in ("ok", "flat"):
@@ -219,7 +224,7 @@ def rolling_backtest_per_key(
             parts.append(part)
         cols = keys + ["origin_date", "horizon", "date", "actual", "predicted", "absolute_error", "status"]
         if not parts:
-            return pd.DataFrame({c: [] for c in cols})
+            return _empty(cols)
         out = pd.concat(parts, ignore_index=True)
         for k in keys:
             out[k] = pdf[k].iloc[0]
