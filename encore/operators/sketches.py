@@ -45,11 +45,12 @@ def _misra_gries(items: list[str], capacity: int):
             if len(counters) > capacity:
                 cut = counters.nlargest(capacity + 1).iloc[-1]
                 counters = counters[counters > cut] - cut
-        out = counters.reset_index()
-        out.columns = items + ["est"]
-        out["est"] = out["est"].astype("int64")
-        out["rows"] = 0
-        yield out
+        if len(counters):
+            out = counters.reset_index()
+            out.columns = items + ["est"]
+            out["est"] = out["est"].astype("int64")
+            out["rows"] = 0
+            yield out
         yield pd.DataFrame({**{c: [None] for c in items}, "est": [0], "rows": [total]})
 
     return run
