@@ -66,7 +66,7 @@ def heavy_hitters(df: DataFrame, items: list[str], support: float = 0.001, error
     capacity = int(2.0 / error) + 1
     schema = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in items) + ", est bigint, rows bigint"
     summaries = df.select(*items).mapInPandas(_misra_gries(items, capacity), schema)
-    total = summaries.agg(F.sum("rows")).scalar()
+    total = df.agg(F.count(F.lit(1))).scalar()
     merged = summaries.where(F.col("rows") == 0).groupBy(*items).agg(F.sum("est").cast("long").alias("est_count"))
     return merged.where(F.col("est_count") >= F.lit(support - error / 2) * total).select(*items, "est_count")
 
