@@ -124,7 +124,7 @@ class Page(HTMLParser):
 class MainText:
     """Potentials learned from labelled pages."""
 
-    smoothing: float = 0.1
+    smoothing: float = 0.01
     pairs: Counter = field(default_factory=Counter)
     seen: dict[bool, Counter] = field(default_factory=lambda: {False: Counter(), True: Counter()})
 
