@@ -10,16 +10,16 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 20
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``limit`` bytes of text, so that the
-    arrays made from a run stay small. A longer text forms a run of its own."""
+def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES, rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of at most ``rows`` rows and ``limit`` bytes of text, so that
+    the arrays made from a run stay small. A longer text forms a run of its own."""
     if not batch.num_rows:
         return
     ends = bounds(batch.column(column))[1:] - bounds(batch.column(column))[0]
     start = 0
     while start < batch.num_rows:
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
+        stop = min(start + rows, max(start + 1, int(np.searchsorted(ends, before + limit, "right"))))
         yield batch.slice(start, stop - start)
         start = stop
 
