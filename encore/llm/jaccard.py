@@ -217,6 +217,16 @@ def similar_documents(docs: DataFrame, similar: Similar = Similar()) -> DataFram
     )
 
 
+def one_of_each(docs: DataFrame, similar: Similar = Similar()) -> DataFrame:
+    """The first document of each group of similar ones, and all that have no such link.
+
+    Of rows that share an id one stays. Rows without an id all stay.
+    """
+    copies = similar_documents(docs, similar).where("component_id < doc_id").select("doc_id").distinct()
+    left = docs.join(copies, "doc_id", "left_anti")
+    return left.where("doc_id is not null").dropDuplicates(["doc_id"]).union(left.where("doc_id is null")).select(*docs.columns)
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word n-grams."""
     return similar_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), Similar(n=3, percent=90))
