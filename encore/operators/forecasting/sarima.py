@@ -9,11 +9,13 @@ with Gaussian ``e`` of variance ``sigma2`` and no intercept. The differenced ser
 computed by a Kalman filter started from the stationary state covariance (Gardner,
 Harvey and Phillips 1980), with ``sigma2`` concentrated out. Coefficients are kept
 inside (-1, 1) by a ``tanh`` map and fitted by Nelder-Mead (1965) from the
-all-zero model, so the fit is never worse than that start. Forecasts run the
-filter to the last observation, then propagate the state together with the last
-``s + 1`` levels (Durbin and Koopman 2001).
+all-zero model, so the fit is never worse than that start. Forecasts propagate the
+state at the series' end together with the last ``s + 1`` levels (Durbin and Koopman
+2001).
 
-Missing observations (NaN) are skipped by the filter.
+A missing day (NaN) would leave up to four gaps in the differences. A series with such
+days is therefore filtered by its levels, whose start is unknown, and each missing day
+costs one observation.
 """
 
 from __future__ import annotations
@@ -81,83 +83,99 @@ def stationary_cov(T: np.ndarray, RR: np.ndarray) -> np.ndarray:
 
 
 def kalman(w: np.ndarray, T: np.ndarray, R: np.ndarray, tol: float = 1e-9):
-    """Run the filter with unit innovation variance.
+    """Run the filter over a complete series with unit innovation variance.
 
-    Returns ``(sum_log_f, sum_v2_over_f, n_obs, a_filt, p_filt)`` where the last
-    two are the filtered state mean and covariance at the final time. Once the
-    covariance has converged, the steady-state gain is used.
+    Returns ``(sum_log_f, sum_v2_over_f, n_obs, a_filt, p_filt)`` where the last two are
+    the filtered state mean and covariance at the end. Once the covariance has converged,
+    the steady-state gain is used.
     """
     r = T.shape[0]
     RR = np.outer(R, R)
     P = stationary_cov(T, RR)
     a = np.zeros(r)
-    sum_log_f = 0.0
-    sum_v2f = 0.0
-    n_obs = 0
-    a_filt, p_filt = a.copy(), P.copy()
-    t = 0
-    n = len(w)
+    a_filt, p_filt = a, P
+    sum_log_f = sum_v2f = 0.0
+    t, n = 0, len(w)
     steady = False
-    last_obs = n - 1
-    while last_obs >= 0 and math.isnan(w[last_obs]):
-        last_obs -= 1
     while t < n and not steady:
-        x = w[t]
-        if math.isnan(x):
-            a = T @ a
-            P = T @ P @ T.T + RR
-            t += 1
-            continue
         f = P[0, 0]
-        v = x - a[0]
+        v = w[t] - a[0]
         pz = P[:, 0]
-        if t == last_obs:
-            a_filt = a + pz * (v / f)
-            p_filt = P - np.outer(pz, pz) / f
-        tpz = T @ pz
-        k = tpz / f
-        a = T @ a + k * v
-        p_new = T @ P @ T.T + RR - np.outer(k, tpz)
+        a_filt, p_filt = a + pz * (v / f), P - np.outer(pz, pz) / f
+        a = T @ a_filt
+        p_new = T @ p_filt @ T.T + RR
         sum_log_f += math.log(f)
         sum_v2f += v * v / f
-        n_obs += 1
         if t % 8 == 7:
             steady = float(np.max(np.abs(p_new - P))) < tol
         P = p_new
         t += 1
     if t < n:
         f = float(P[0, 0])
-        log_f = math.log(f)
-        pz = P[:, 0].copy()
-        p_filt_ss = P - np.outer(pz, pz) / f
-        kk = (T @ pz / f).tolist()
-        coef = T[:, 0].tolist()
-        gain = (pz / f).tolist()
-        av = a.tolist()
-        last = r - 1
-        for i in range(t, n):
-            x = w[i]
-            if x != x:
-                a0 = av[0]
-                av = [coef[j] * a0 + (av[j + 1] if j < last else 0.0) for j in range(r)]
-                continue
-            a0 = av[0]
-            v = x - a0
-            sum_log_f += log_f
+        pz = P[:, 0]
+        gain, coef, loading = (pz / f).tolist(), T[:, 0].tolist(), (T @ pz / f).tolist()
+        state, v = a.tolist(), 0.0
+        for x in w[t:].tolist():
+            before, first = state, state[0]
+            v = x - first
             sum_v2f += v * v / f
-            n_obs += 1
-            if i == last_obs:
-                a_filt = np.array([av[j] + gain[j] * v for j in range(r)])
-                p_filt = p_filt_ss
-            av = [coef[j] * a0 + (av[j + 1] if j < last else 0.0) + kk[j] * v for j in range(r)]
-    return sum_log_f, sum_v2f, n_obs, a_filt, p_filt
-
-
-def concentrated_loglik(w: np.ndarray, params, s: int = 7) -> tuple[float, float]:
-    """Exact Gaussian log-likelihood of w with sigma2 at its maximum; (loglik, sigma2)."""
-    ar, ma = polynomials(*params, s=s)
-    T, R = state_space(ar, ma)
-    slf, sv2, n, _, _ = kalman(w, T, R)
+            state = [c * first + later + k * v for c, later, k in zip(coef, [*state[1:], 0.0], loading)]
+        sum_log_f += (n - t) * math.log(f)
+        a_filt, p_filt = np.array(before) + np.array(gain) * v, P - np.outer(pz, pz) / f
+    return sum_log_f, sum_v2f, n, a_filt, p_filt
+
+
+# Variance of the unknown first levels, in innovation variances, and the prediction
+# variance above which an observation only serves to find them.
+UNKNOWN, VAGUE = 1e8, 1e5
+
+
+def level_system(T: np.ndarray, R: np.ndarray, s: int) -> tuple[np.ndarray, np.ndarray]:
+    """Transition and noise loading of the state joined by the last ``s + 1`` levels."""
+    r = T.shape[0]
+    A = np.zeros((r + s + 1, r + s + 1))
+    A[:r, :r] = T
+    A[r, :r] = T[0, :]
+    A[r, r] += 1.0
+    A[r, r + s - 1] += 1.0
+    A[r, r + s] -= 1.0
+    A[np.arange(r + 1, r + s + 1), np.arange(r, r + s)] = 1.0
+    return A, np.concatenate([R, [R[0]], np.zeros(s)])
+
+
+def level_kalman(y: np.ndarray, T: np.ndarray, R: np.ndarray, s: int = 7):
+    """Filter levels with missing days: ``(sum_log_f, sum_v2_over_f, n_obs, mean, cov)``
+    of the joined state on the series' last day, observed or not."""
+    r = T.shape[0]
+    A, B = level_system(T, R, s)
+    BB = np.outer(B, B)
+    C = np.zeros_like(A)
+    C[:r, :r] = stationary_cov(T, np.outer(R, R))
+    C[np.arange(r, r + s + 1), np.arange(r, r + s + 1)] = UNKNOWN
+    known = y[~np.isnan(y)]
+    m = np.zeros(len(A))
+    m[r:] = known[0] if len(known) else 0.0
+    sum_log_f = sum_v2f = 0.0
+    n_obs = 0
+    for x in y.tolist():
+        m = A @ m
+        C = A @ C @ A.T + BB
+        if x == x:
+            f, v, cz = C[r, r], x - m[r], C[:, r]
+            m = m + cz * (v / f)
+            C = C - np.outer(cz, cz / f)
+            if f < VAGUE:
+                sum_log_f += math.log(f)
+                sum_v2f += v * v / f
+                n_obs += 1
+    return sum_log_f, sum_v2f, n_obs, m, C
+
+
+def concentrated_loglik(y: np.ndarray, params, s: int = 7) -> tuple[float, float]:
+    """Exact Gaussian log-likelihood of the levels y, given their unknown start, with
+    sigma2 at its maximum; (loglik, sigma2)."""
+    T, R = state_space(*polynomials(*params, s=s))
+    slf, sv2, n, _, _ = level_kalman(y, T, R, s) if np.isnan(y).any() else kalman(difference(y, s), T, R)
     if n == 0:
         return float("nan"), float("nan")
     sigma2 = sv2 / n
@@ -166,8 +184,8 @@ def concentrated_loglik(w: np.ndarray, params, s: int = 7) -> tuple[float, float
     return -0.5 * (n * math.log(2 * math.pi * sigma2) + n + slf), sigma2
 
 
-def nelder_mead(f, x0: np.ndarray, step: float = 0.5, max_evals: int = 400, xtol: float = 1e-4, ftol: float = 1e-8):
-    """Minimise f from x0 with the Nelder-Mead simplex; returns (x, fx, evals)."""
+def nelder_mead(f, x0: np.ndarray, max_evals: int, step: float = 0.5, xtol: float = 1e-4, ftol: float = 1e-8):
+    """Minimise f from x0 with the Nelder-Mead simplex; returns (x, fx, converged)."""
     n = len(x0)
     simplex = [np.array(x0, dtype=float)]
     for i in range(n):
@@ -182,7 +200,7 @@ def nelder_mead(f, x0: np.ndarray, step: float = 0.5, max_evals: int = 400, xtol
         values = [values[i] for i in order]
         spread = max(float(np.max(np.abs(v - simplex[0]))) for v in simplex[1:])
         if spread < xtol and abs(values[-1] - values[0]) < ftol:
-            break
+            return simplex[0], values[0], True
         centroid = np.mean(simplex[:-1], axis=0)
         xr = centroid + (centroid - simplex[-1])
         fr = f(xr)
@@ -207,75 +225,54 @@ def nelder_mead(f, x0: np.ndarray, step: float = 0.5, max_evals: int = 400, xtol
                 values = [values[0]] + [f(v) for v in simplex[1:]]
                 evals += n
     i = int(np.argmin(values))
-    return simplex[i], values[i], evals
+    return simplex[i], values[i], False
 
 
-def fit(y: np.ndarray, s: int = 7, min_days: int = MIN_TRAIN_DAYS, max_evals: int = 300) -> Fit:
-    """Maximum-likelihood coefficients for one level series (NaN = missing day)."""
+def fit(y: np.ndarray, s: int = 7, min_days: int = MIN_TRAIN_DAYS, max_evals: int = 5000) -> Fit:
+    """Maximum-likelihood coefficients for one level series (NaN = missing day).
+
+    ``status`` is ``ok``, ``short`` (too few days), ``unconverged`` (the coefficients may
+    not be the best) or ``failed``. A series without noise has coefficients 0.
+    """
     y = np.asarray(y, dtype=float)
     nan = float("nan")
     observed = int(np.sum(~np.isnan(y)))
-    if len(y) < min_days or observed < min_days:
-        return Fit(nan, nan, nan, nan, nan, nan, "short", observed)
-    w = difference(y, s)
-    wo = w[~np.isnan(w)]
-    if len(wo) == 0:
+    if observed < min_days:
         return Fit(nan, nan, nan, nan, nan, nan, "short", observed)
-    if np.all(wo == 0):
-        return Fit(0.0, 0.0, 0.0, 0.0, 0.0, nan, "flat", observed)
+    known = ~np.isnan(y)
+    if np.all(difference(y, s) == 0) or np.all(y[known] == y[known][0]):
+        return Fit(0.0, 0.0, 0.0, 0.0, 0.0, nan, "ok", observed)
 
     def objective(x):
-        ll, _ = concentrated_loglik(w, np.tanh(x), s)
+        ll, _ = concentrated_loglik(y, np.tanh(x), s)
         return -ll if math.isfinite(ll) else 1e300
 
     try:
-        x, fx, _ = nelder_mead(objective, np.zeros(4), max_evals=max_evals)
+        x, _, converged = nelder_mead(objective, np.zeros(4), max_evals=max_evals)
         p = np.tanh(x)
-        ll, sigma2 = concentrated_loglik(w, p, s)
+        ll, sigma2 = concentrated_loglik(y, p, s)
         if not (math.isfinite(ll) and math.isfinite(sigma2)):
             raise FloatingPointError("non-finite likelihood")
-        return Fit(float(p[0]), float(p[1]), float(p[2]), float(p[3]), float(sigma2), float(ll), "ok", observed)
+        return Fit(*map(float, p), float(sigma2), float(ll), "ok" if converged else "unconverged", observed)
     except (np.linalg.LinAlgError, FloatingPointError, ValueError, OverflowError):
         return Fit(nan, nan, nan, nan, nan, nan, "failed", observed)
 
 
 def forecast(y: np.ndarray, fitted: Fit, steps: int, s: int = 7, z: float = Z95):
-    """Mean, standard error, lower and upper bound for steps 1..steps.
-
-    The last ``s + 1`` levels seed the integration; a missing one is carried from
-    the previous known level.
-    """
+    """Mean, standard error, lower and upper bound for steps 1..steps after the last day."""
     y = np.asarray(y, dtype=float)
-    params = (fitted.phi, fitted.theta, fitted.seasonal_phi, fitted.seasonal_theta)
-    ar, ma = polynomials(*params, s=s)
-    T, R = state_space(ar, ma)
+    T, R = state_space(*polynomials(fitted.phi, fitted.theta, fitted.seasonal_phi, fitted.seasonal_theta, s=s))
+    A, B = level_system(T, R, s)
+    BB = np.outer(B, B)
     r = T.shape[0]
-    w = difference(y, s)
-    _, _, _, a_filt, p_filt = kalman(w, T, R)
+    if np.isnan(y).any():
+        _, _, _, m, C = level_kalman(y, T, R, s)
+    else:
+        _, _, _, state, cov = kalman(difference(y, s), T, R)
+        m = np.concatenate([state, y[-(s + 1) :][::-1]])
+        C = np.zeros_like(A)
+        C[:r, :r] = cov
     sigma2 = fitted.sigma2 if math.isfinite(fitted.sigma2) else 0.0
-    levels = y[-(s + 1) :][::-1].copy()
-    for i in range(len(levels) - 2, -1, -1):
-        if math.isnan(levels[i]):
-            levels[i] = levels[i + 1]
-    for i in range(1, len(levels)):
-        if math.isnan(levels[i]):
-            levels[i] = levels[i - 1]
-    k = r + s + 1
-    A = np.zeros((k, k))
-    A[:r, :r] = T
-    A[r, :r] = T[0, :]
-    A[r, r] += 1.0
-    A[r, r + s - 1] += 1.0
-    A[r, r + s] -= 1.0
-    for i in range(1, s + 1):
-        A[r + i, r + i - 1] = 1.0
-    Bv = np.zeros(k)
-    Bv[:r] = R
-    Bv[r] = R[0]
-    BB = np.outer(Bv, Bv)
-    m = np.concatenate([a_filt, levels])
-    C = np.zeros((k, k))
-    C[:r, :r] = p_filt
     mean = np.empty(steps)
     var = np.empty(steps)
     for h in range(steps):

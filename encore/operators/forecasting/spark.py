@@ -92,7 +92,7 @@ def _forecast_rows(pdf, keys, y, dates, f: sarima.Fit, steps: int, season: int,
     last = dates.iloc[-1]
     out = pd.DataFrame({"step": np.arange(1, steps + 1, dtype=np.int32)})
     out["date"] = [(last + pd.Timedelta(days=int(h))).date() for h in out["step"]]
-    usable = f.status in ("ok", "flat")
+    usable = f.status in ("ok", "unconverged")
     if usable:
         mean, se, lo, hi = sarima.forecast(y, f, steps, season, z)
     else:
@@ -160,7 +160,7 @@ def backtest_per_key(
             return _empty(cols)
         train, test = y[:-holdout], y[-holdout:]
         f = sarima.fit(train, season, min_days)
-        if f.status in ("ok", "flat"):
+        if f.status in ("ok", "unconverged"):
             pred = sarima.forecast(train, f, holdout, season)[0]
         else:
             pred = np.full(holdout, np.nan)
@@ -209,7 +209,7 @@ def rolling_backtest_per_key(
                 continue
             train, test = y[:n_train], y[n_train : n_train + horizon]
             f = sarima.fit(train, season, min_days)
-            pred = sarima.forecast(train, f, horizon, season)[0] if f.status in ("ok", "flat") else np.full(horizon, np.nan)
+            pred = sarima.forecast(train, f, horizon, season)[0] if f.status in ("ok", "unconverged") else np.full(horizon, np.nan)
             part = pd.DataFrame(
                 {
                     "origin_date": dates.iloc[n_train - 1].date(),
@@ -240,12 +240,6 @@ def clip_at_zero(df: DataFrame, cols: list[str]) -> DataFrame:
     return df
 
 
-def mae(backtest: DataFrame, keys: list[str], error: str = "absolute_error") -> DataFrame:
-    """Mean absolute error per key over rows with a prediction, and the held-out
-    day count."""
-    return backtest.groupBy(*keys).agg(F.avg(error).alias("mae"), F.count(F.lit(1)).alias("days"))
-
-
 def _z(level: float) -> float:
     if abs(level - 0.95) < 1e-12:
         return sarima.Z95

@@ -32,7 +32,7 @@ def test_repeated_weekly_pattern_continues_with_zero_width_bounds():
     week = [1, 4, 2, 0, 3, 5, 6]
     y = np.array(week * 8, float)
     f = sarima.fit(y)
-    assert f.status == "flat"
+    assert f.status == "ok"
     mean, se, lo, hi = sarima.forecast(y, f, 14)
     assert mean.tolist() == pytest.approx(week * 2)
     assert np.allclose(hi - lo, 0)
@@ -69,9 +69,52 @@ def simulate(n, params, seed=0):
 
 def test_kalman_likelihood_equals_dense_gaussian_density():
     y = simulate(150, (0.3, 0.2, -0.4, 0.5))
-    w = sarima.difference(y)[:100]
+    y, w = y[:108], sarima.difference(y)[:100]
     for p in [(0.3, 0.2, -0.4, 0.5), (0.0, 0.0, 0.0, 0.0), (-0.6, 0.7, 0.1, -0.3)]:
-        assert sarima.concentrated_loglik(w, p)[0] == pytest.approx(dense_loglik(w, p), abs=1e-6)
+        assert sarima.concentrated_loglik(y, p)[0] == pytest.approx(dense_loglik(w, p), abs=1e-6)
+
+
+def dense_levels(y, params, steps):
+    """Log-likelihood, up to a constant, and forecast of levels with gaps, from the whole
+    covariance matrix, the first eight levels being unknown."""
+    n = len(y) + steps
+    T, R = sarima.state_space(*sarima.polynomials(*params))
+    P, gammas = sarima.stationary_cov(T, np.outer(R, R)), []
+    for _ in range(n):
+        gammas.append(P[0, 0])
+        P = T @ P
+    lag = np.abs(np.subtract.outer(np.arange(n - 8), np.arange(n - 8)))
+    M = np.eye(n, n)
+    for t in range(8, n):  # each level from the eight first ones and the differences
+        M[t] += M[t - 1] + M[t - 7] - M[t - 8]
+    V = M[:, 8:] @ np.array(gammas)[lag] @ M[:, 8:].T + 1e6 * M[:, :8] @ M[:, :8].T
+    seen = np.flatnonzero(~np.isnan(y))
+    rest = np.linalg.solve(V[np.ix_(seen, seen)], y[seen])
+    k = len(seen) - 8
+    s2 = y[seen] @ rest / k
+    return -0.5 * (k * math.log(s2) + np.linalg.slogdet(V[np.ix_(seen, seen)])[1]), s2, (V[:, seen] @ rest)[len(y) :]
+
+
+def test_levels_with_gaps_equal_the_dense_gaussian_calculation():
+    true = (0.3, 0.2, -0.4, 0.5)
+    y = simulate(90, true, seed=2)
+    y[[1, 5, 20, 21, 22, 50, 77, 95, 96, 97]] = np.nan  # at the start, within and at the end
+    lls = []
+    for p in [true, (0.0, 0.0, 0.0, 0.0), (-0.6, 0.7, 0.1, -0.3)]:
+        want, s2, ahead = dense_levels(y, p, 14)
+        got, sigma2 = sarima.concentrated_loglik(y, p)
+        lls.append(got - want)
+        assert sigma2 == pytest.approx(s2, rel=1e-4)
+        mean = sarima.forecast(y, sarima.Fit(*p, sigma2, got, "ok", 88), 14)[0]
+        assert mean == pytest.approx(ahead, abs=1e-3)
+    assert lls == pytest.approx([lls[0]] * 3, abs=1e-3)
+
+
+def test_fit_says_when_it_has_not_converged():
+    y = simulate(60, (0.5, -0.3, 0.0, -0.5), seed=3)
+    assert sarima.fit(y, max_evals=20).status == "unconverged"
+    y[[10, 30, 31, -1]] = np.nan
+    assert sarima.fit(y).status == "ok"
 
 
 def test_fit_recovers_coefficients_and_beats_zero_model():
@@ -81,7 +124,7 @@ def test_fit_recovers_coefficients_and_beats_zero_model():
     assert f.status == "ok"
     assert f.phi == pytest.approx(true[0], abs=0.2)
     assert f.seasonal_theta == pytest.approx(true[3], abs=0.2)
-    ll0, _ = sarima.concentrated_loglik(sarima.difference(y), (0, 0, 0, 0))
+    ll0, _ = sarima.concentrated_loglik(y, (0, 0, 0, 0))
     assert f.loglik >= ll0
 
 
