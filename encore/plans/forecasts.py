@@ -208,11 +208,14 @@ def all_users_session_forecast_table(spark: SparkSession, data_dir: str, out: st
     """Write every user's 90-day forecast to ``out``, one folder per hash group of
     users. A group already committed is skipped, so a rerun after a stop completes
     the missing users without writing any twice."""
-    dense = user_series(spark, data_dir).withColumn("_group", F.pmod(F.xxhash64(USER), F.lit(groups)))
-    for g in range(groups):
+    missing = [g for g in range(groups) if not workspace.committed(spark, f"{out}/group={g}")]
+    if not missing:
+        return out
+    if not workspace.committed(spark, f"{out}_series"):
+        user_series(spark, data_dir).write.mode("overwrite").parquet(f"{out}_series")
+    dense = spark.read.parquet(f"{out}_series").withColumn("_group", F.pmod(F.xxhash64(USER), F.lit(groups)))
+    for g in missing:
         target = f"{out}/group={g}"
-        if workspace.committed(spark, target):
-            continue
         part = clipped_forecast(dense.where(F.col("_group") == g).drop("_group"), [USER])
         part.write.mode("overwrite").parquet(target)
     return out
@@ -226,7 +229,7 @@ FORECAST_TABLE_SCHEMA = (
 
 def all_users_session_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user 90-day forecasts with 95% bounds, written as a resumable table."""
-    out = workspace.table_dir(spark, "all_users_session_forecast", data_dir)
+    out = workspace.version_dir(spark, "all_users_session_forecast", f"{data_dir}/plays.parquet", f"{data_dir}/profiles.parquet")
     all_users_session_forecast_table(spark, data_dir, out)
     t = spark.read.schema(_parse_datatype_string(FORECAST_TABLE_SCHEMA)).parquet(out)
     return t.select(USER, *FORECAST_COLUMNS, "status")

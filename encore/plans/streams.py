@@ -26,7 +26,7 @@ def streaming_distinct_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct play passed on once from the play stream."""
     out, ck = _dirs(spark, "streaming_distinct_plays", data_dir)
     S.distinct_plays(S.play_stream(spark, data_dir), out, ck)
-    return spark.read.schema(PLAY_SCHEMA).parquet(out).select(*PLAY_COLUMNS)
+    return workspace.read_written(spark, out, PLAY_SCHEMA).select(*PLAY_COLUMNS)
 
 
 def streaming_song_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +61,13 @@ def streaming_ingest_play_drops(spark: SparkSession, data_dir: str) -> DataFrame
     """Drop lines parsed as they arrive; good plays appended to the log table."""
     base = workspace.table_dir(spark, "streaming_ingest_play_drops", data_dir)
     S.ingest_drops(S.line_stream(spark, data_dir), f"{base}/log", f"{base}/quarantine", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/log").select(*PLAY_COLUMNS)
+    return workspace.read_written(spark, f"{base}/log", PLAY_SCHEMA).select(*PLAY_COLUMNS)
 
 
 def streaming_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of the clean timed plays, kept current as plays stream in."""
     out, ck = _dirs(spark, "streaming_session_summary", data_dir)
-    S.user_sessions(S.play_stream(spark, data_dir), tables.read_profiles_table(spark, data_dir), out, ck, "sessions")
+    S.user_sessions(S.play_stream(spark, data_dir), tables.read_profiles_table(spark, data_dir), out, ck)
     return S.read_user_sessions(spark, out)
 
 
@@ -80,7 +80,7 @@ SELECT userid, first_play, last_play, track_count FROM session_rows WHERE first_
 def streaming_daily_session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user daily session counts kept current as plays stream in."""
     out, ck = _dirs(spark, "streaming_daily_session_counts", data_dir)
-    S.user_sessions(S.play_stream(spark, data_dir), tables.read_profiles_table(spark, data_dir), out, ck, "daily")
+    S.user_sessions(S.play_stream(spark, data_dir), tables.read_profiles_table(spark, data_dir), out, ck)
     return S.read_user_daily(spark, out)
 
 

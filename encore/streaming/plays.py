@@ -16,36 +16,39 @@ with a processing-time trigger runs continuously.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from encore.functions.timecols import SECONDS_PER_DAY, epoch_seconds
-from encore.operators import cleaning
+from encore.operators import cleaning, sessions
 from encore.schema import DEFAULT_GAP_SECONDS, PLAY_COLUMNS, PLAY_SCHEMA, TIME, TRACK_ID, TRACK_NAME, USER
 from encore.sources import tsv
+from encore.workspace import read_written
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
+# Tables that batches write, with the batch that wrote each row.
+SONG_COUNTS = f"{TRACK_ID} string, {TRACK_NAME} string, play_count bigint, batch_id bigint"
+HOURLY_COUNTS = f"hour_start timestamp, {USER} string, plays bigint, batch_id bigint"
+SESSION_STATE = (
+    f"{USER} string, {sessions.BUCKET} bigint, _lo bigint, _hi bigint, _n bigint, _first_ts timestamp, _last_ts timestamp, batch_id bigint"
+)
 
 
-def play_stream(spark: SparkSession, folder: str, pattern: str = "plays.parquet", max_files: int | None = None) -> DataFrame:
-    """The play files of ``folder`` (matching ``pattern``) as a stream."""
-    r = spark.readStream.schema(PLAY_SCHEMA).option("pathGlobFilter", pattern)
+def play_stream(spark: SparkSession, folder: str, pattern: str = "plays.parquet*", max_files: int | None = None) -> DataFrame:
+    """The plays of ``folder`` as a stream. ``pattern`` can match files and folders of files."""
+    r = spark.readStream.schema(PLAY_SCHEMA)
     if max_files:
         r = r.option("maxFilesPerTrigger", int(max_files))
-    return r.parquet(folder).select(*PLAY_COLUMNS)
+    return r.parquet(f"{folder}/{pattern}").select(*PLAY_COLUMNS)
 
 
-def line_stream(spark: SparkSession, folder: str, pattern: str = "play_lines.parquet", max_files: int | None = None) -> DataFrame:
-    """Raw drop-line files of ``folder`` as a stream."""
-    r = spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", pattern)
+def line_stream(spark: SparkSession, folder: str, pattern: str = "play_lines.parquet*", max_files: int | None = None) -> DataFrame:
+    """Raw drop lines of ``folder`` as a stream, chosen like plays."""
+    r = spark.readStream.schema(LINE_SCHEMA)
     if max_files:
         r = r.option("maxFilesPerTrigger", int(max_files))
-    return r.parquet(folder)
+    return r.parquet(f"{folder}/{pattern}")
 
 
 def clean_stream(stream: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -81,13 +84,6 @@ def latest_per_key(table: DataFrame, keys: list[str]) -> DataFrame:
     return table.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
 
 
-def latest_group_batch(table: DataFrame, group: str) -> DataFrame:
-    """All rows of each group's latest batch (for tables where a batch rewrites a
-    whole group, such as all sessions of a user)."""
-    last = table.groupBy(group).agg(F.max("batch_id").alias("batch_id"))
-    return table.join(last, on=[group, "batch_id"], how="left_semi").drop("batch_id")
-
-
 # ---------------------------------------------------------------- stateless and aggregate jobs
 
 
@@ -106,7 +102,7 @@ def song_play_counts(stream: DataFrame, profiles: DataFrame, out: str, checkpoin
 
 
 def read_song_play_counts(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark.read.parquet(out), [TRACK_ID, TRACK_NAME]).select(TRACK_ID, TRACK_NAME, "play_count")
+    return latest_per_key(read_written(spark, out, SONG_COUNTS), [TRACK_ID, TRACK_NAME]).select(TRACK_ID, TRACK_NAME, "play_count")
 
 
 def hourly_listeners(stream: DataFrame, profiles: DataFrame, out: str, checkpoint: str) -> None:
@@ -119,7 +115,7 @@ def hourly_listeners(stream: DataFrame, profiles: DataFrame, out: str, checkpoin
 
 
 def read_hourly_listeners(spark: SparkSession, out: str) -> DataFrame:
-    t = latest_per_key(spark.read.parquet(out), ["hour_start", USER])
+    t = latest_per_key(read_written(spark, out, HOURLY_COUNTS), ["hour_start", USER])
     return t.groupBy("hour_start").agg(F.sum("plays").cast("long").alias("plays"), F.count(F.lit(1)).alias("listeners"))
 
 
@@ -146,134 +142,44 @@ def ingest_drops(lines: DataFrame, log_path: str, quarantine_path: str, checkpoi
     run_available(lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
 
 
-# ---------------------------------------------------------------- stateful sessions
+# ---------------------------------------------------------------- sessions
 
-STATE_SCHEMA = "buckets array<bigint>, lo array<bigint>, hi array<bigint>, n array<bigint>, first_us array<bigint>, last_us array<bigint>"
 
+def user_sessions(stream: DataFrame, profiles: DataFrame, out: str, checkpoint: str, gap_seconds: int = DEFAULT_GAP_SECONDS) -> None:
+    """Keep the session state of clean timed plays as they stream in, in any order.
 
-def _merge_chunk(state: dict, chunk: pd.DataFrame, width: int, per_day: int) -> None:
-    sec = chunk["_sec"].to_numpy(dtype=np.int64)
-    us = chunk["_us"].to_numpy(dtype=np.int64)
-    day = np.floor_divide(sec, SECONDS_PER_DAY)
-    bucket = day * per_day + np.floor_divide(sec - day * SECONDS_PER_DAY, width)
-    g = pd.DataFrame({"b": bucket, "s": sec, "u": us}).groupby("b").agg(
-        lo=("s", "min"), hi=("s", "max"), n=("s", "size"), fu=("u", "min"), lu=("u", "max")
-    )
-    for b, row in zip(g.index.to_numpy(), g.itertuples(index=False)):
-        cur = state.get(int(b))
-        if cur is None:
-            state[int(b)] = [int(row.lo), int(row.hi), int(row.n), int(row.fu), int(row.lu)]
-        else:
-            cur[0] = min(cur[0], int(row.lo))
-            cur[1] = max(cur[1], int(row.hi))
-            cur[2] += int(row.n)
-            cur[3] = min(cur[3], int(row.fu))
-            cur[4] = max(cur[4], int(row.lu))
-
-
-def _sessions_of(state: dict, gap: int) -> list[tuple[int, int, int, int, list[int]]]:
-    """(first_us, last_us, plays, last_sec, buckets) per session, in time order."""
-    out = []
-    prev_hi = None
-    for b in sorted(state):
-        lo, hi, n, fu, lu = state[b]
-        if prev_hi is None or lo - prev_hi > gap:
-            out.append([fu, lu, n, hi, [b]])
-        else:
-            s = out[-1]
-            s[1] = max(s[1], lu)
-            s[2] += n
-            s[3] = hi
-            s[4].append(b)
-        prev_hi = hi
-    return out
-
-
-def _stateful(gap: int, emit: str):
-    width = gap + 1
-    per_day = -(-SECONDS_PER_DAY // width)
-
-    def fn(key, chunks: Iterator[pd.DataFrame], state):
-        buckets: dict = {}
-        if state.exists:
-            b, lo, hi, n, fu, lu = state.get
-            buckets = {int(x): [int(a), int(c), int(d), int(e), int(f)] for x, a, c, d, e, f in zip(b, lo, hi, n, fu, lu)}
-        for chunk in chunks:
-            if len(chunk):
-                _merge_chunk(buckets, chunk, width, per_day)
-        keys = sorted(buckets)
-        state.update(
-            (
-                keys,
-                [buckets[k][0] for k in keys],
-                [buckets[k][1] for k in keys],
-                [buckets[k][2] for k in keys],
-                [buckets[k][3] for k in keys],
-                [buckets[k][4] for k in keys],
-            )
-        )
-        sessions = _sessions_of(buckets, gap)
-        user = key[0]
-        if emit == "sessions":
-            yield pd.DataFrame(
-                {
-                    USER: [user] * len(sessions),
-                    "first_us": [s[0] for s in sessions],
-                    "last_us": [s[1] for s in sessions],
-                    "track_count": [s[2] for s in sessions],
-                }
-            )
-        else:
-            rows: dict = {}
-            for i, s in enumerate(sessions):
-                for d in {b // per_day for b in s[4]}:
-                    rows.setdefault(d, set()).add(i)
-            days = sorted(rows)
-            yield pd.DataFrame(
-                {USER: [user] * len(days), "day": days, "total_session_count": [len(rows[d]) for d in days]}
-            )
-
-    return fn
-
-
-def user_sessions(
-    stream: DataFrame,
-    profiles: DataFrame,
-    out: str,
-    checkpoint: str,
-    emit: str = "sessions",
-    gap_seconds: int = DEFAULT_GAP_SECONDS,
-) -> None:
-    """Sessionize clean timed plays as they stream in, in any order.
-
-    Per user the state holds bucket summaries (bounded by the user's time span,
-    not by play volume); a late play that bridges two sessions merges them. Each
-    batch rewrites the sessions (``emit="sessions"``) or daily session counts
-    (``emit="daily"``) of the users it touched.
+    The state is a table of bucket summaries (see :mod:`encore.operators.sessions`). Each
+    batch adds those of its own plays, summed up before they are shuffled, so no task
+    gets a user's plays. Sessions follow from the state when it is read; a late play that
+    bridges two sessions merges them.
     """
-    c = clean_stream(stream, profiles).where(F.col(TIME).isNotNull())
-    rows = c.select(USER, epoch_seconds(F.col(TIME)).alias("_sec"), F.unix_micros(F.col(TIME)).alias("_us"))
-    if emit == "sessions":
-        schema = f"{USER} string, first_us bigint, last_us bigint, track_count bigint"
-    else:
-        schema = f"{USER} string, day bigint, total_session_count bigint"
-    out_df = rows.groupBy(USER).applyInPandasWithState(
-        _stateful(gap_seconds, emit), schema, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-    w = out_df.writeStream.outputMode("update").foreachBatch(_batch_writer(out))
+    timed = clean_stream(stream, profiles).where(F.col(TIME).isNotNull()).select(USER, TIME)
+
+    def summaries(batch: DataFrame) -> DataFrame:
+        return sessions.summarize_buckets(sessions.with_buckets(batch, gap_seconds=gap_seconds))
+
+    w = timed.writeStream.foreachBatch(_batch_writer(out, summaries))
     run_available(w.option("checkpointLocation", checkpoint))
 
 
-def read_user_sessions(spark: SparkSession, out: str) -> DataFrame:
-    t = latest_group_batch(spark.read.parquet(out), USER)
-    return t.select(
-        USER,
-        F.timestamp_micros("first_us").alias("first_play"),
-        F.timestamp_micros("last_us").alias("last_play"),
-        "track_count",
+def _sessions(spark: SparkSession, out: str, gap_seconds: int) -> sessions.Sessions:
+    merged = read_written(spark, out, SESSION_STATE).groupBy(USER, sessions.BUCKET).agg(
+        F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"), F.sum("_n").alias("_n"),
+        F.min("_first_ts").alias("_first_ts"), F.max("_last_ts").alias("_last_ts"),
     )
+    return sessions.Sessions(sessions.number_buckets(merged, gap_seconds=gap_seconds), USER, TIME, gap_seconds)
+
+
+def read_user_sessions(spark: SparkSession, out: str, now: int | None = None, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Sessions of all plays so far. With ``now``, in epoch seconds, only those that are
+    closed by then, having ended over ``gap_seconds`` before."""
+    found = _sessions(spark, out, gap_seconds).timed()
+    if now is not None:
+        found = found.where(F.col("last_sec") + gap_seconds < now)
+    return found.select(USER, "first_play", "last_play", "track_count")
 
 
-def read_user_daily(spark: SparkSession, out: str) -> DataFrame:
-    t = latest_group_batch(spark.read.parquet(out), USER)
-    return t.select(USER, F.date_from_unix_date(F.col("day").cast("int")).alias("date"), "total_session_count")
+def read_user_daily(spark: SparkSession, out: str, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Per user and UTC date, sessions with a play on it, over all plays so far."""
+    days = _sessions(spark, out, gap_seconds).daily_buckets().select(USER, "date", "_session").distinct()
+    return days.groupBy(USER, "date").agg(F.count("*").alias("total_session_count"))

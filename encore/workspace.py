@@ -10,7 +10,8 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 ROOT = "encore"
 
@@ -38,8 +39,35 @@ def table_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{shared_dir(spark)}/{ROOT}/{job}/{key}"
 
 
+def version_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """Like ``table_dir``, but for the inputs as they are now: the names, sizes and times
+    of their files count too. When an input changes, the job starts a new table."""
+    return table_dir(spark, job, *(x for path in inputs for x in (path, *sorted(_files(spark, path)))))
+
+
+def _files(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and time of each file at or below ``path``."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.exists(root):
+        return []
+    found, files = [], system.listFiles(root, True)
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath().toString()} {f.getLen()} {f.getModificationTime()}")
+    return found
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     jvm = spark.sparkContext._jvm
     marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
     return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
+
+
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table that a job of the library wrote; empty if nothing was written yet."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

@@ -44,12 +44,14 @@ def test_session_and_distinct_streams_resume_across_restarts(spark, odd):
     for step in (pairs[:2], pairs[2:]):
         arrive([(s, os.path.join(inbox, os.path.basename(d))) for s, d in step])
         stream = S.play_stream(spark, inbox, pattern="plays-*.parquet", max_files=1)
-        S.user_sessions(stream, profiles, out, ck, "sessions")
+        S.user_sessions(stream, profiles, out, ck)
         S.distinct_plays(S.play_stream(spark, inbox, pattern="plays-*.parquet"), dout, dck)
     got = rows(S.read_user_sessions(spark, out))
     timed = sessions.find_sessions(cleaning.clean_plays(plays, profiles)).timed()
     expected = rows(timed.select("userid", "first_play", "last_play", "track_count"))
     assert got == expected
+    end = timed.agg(F.max("last_sec")).first()[0]
+    assert S.read_user_sessions(spark, out, now=end).count() < len(expected) == S.read_user_sessions(spark, out, now=end + 1201).count()
     assert rows(spark.read.parquet(dout)) == rows(plays.distinct())
 
 
@@ -76,3 +78,16 @@ def test_rerun_of_a_finished_stream_changes_nothing(spark, odd):
     first = rows(streams.streaming_song_play_counts(spark, odd))
     again = rows(streams.streaming_song_play_counts(spark, odd))
     assert first == again == expected
+
+
+def test_streams_read_folders_of_files_and_empty_logs(spark, sf001):
+    plays, profiles = tables.read_plays(spark, sf001), tables.read_profiles_table(spark, sf001)
+    for name, part in (("many", plays.repartition(3)), ("none", plays.where("track_name is null"))):
+        folder = os.path.join(tempfile.mkdtemp(prefix="stream-"), name)
+        part.write.parquet(f"{folder}/plays.parquet")
+        profiles.write.parquet(f"{folder}/profiles.parquet")
+        clean = reports.clean(spark, folder)
+        assert streams.streaming_distinct_plays(spark, folder).count() == part.distinct().count()
+        assert streams.streaming_session_summary(spark, folder).count() == sessions.find_sessions(clean).timed().count()
+        assert rows(streams.streaming_daily_session_counts(spark, folder)) == rows(reports.daily_session_counts_per_user(spark, folder).select("userid", "date", "total_session_count"))
+        assert (streams.streaming_song_play_counts(spark, folder).count() > 0) == (name == "many") == (streams.streaming_hourly_listeners(spark, folder).count() > 0)
