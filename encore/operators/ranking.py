@@ -82,7 +82,8 @@ def plays_of_top_sessions(
     duration (``session_duration_sec``), with their session labels. The top-m
     keys are at most m rows, so broadcasting them is bounded."""
     top = top_sessions(session_metrics(df, user, time, gap_seconds), m, by, user).select(user, "session_id")
-    labelled = sessionize(df, user, time, gap_seconds)
+    ties = [c for c in (TRACK_ID, TRACK_NAME) if c in df.columns]
+    labelled = sessionize(df, user, time, gap_seconds, tie_cols=ties or None)
     return labelled.join(F.broadcast(top), on=[user, "session_id"], how="left_semi")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.functions.timecols import utc_week_start
+from encore.functions.timecols import epoch_seconds, utc_date, utc_week_start
 from encore.operators.sessions import Sessions, find_sessions
 from encore.schema import DEFAULT_GAP_SECONDS, TIME, USER
 
@@ -44,20 +44,30 @@ def daily_session_counts(
     )
 
 
+def daily_counts_by_key(df: DataFrame, session_key: str = "global_session_key", date: str = "date", time: str = TIME) -> DataFrame:
+    """Distinct session keys per date, in date order, for rows that already carry a key.
+
+    A ``date`` column is used as it is; without one the UTC date of ``time`` is. Rows
+    without a date are left out.
+    """
+    if date not in df.columns:
+        df = df.withColumn(date, utc_date(epoch_seconds(F.col(time), df.schema[time].dataType)))
+    keys = df.where(F.col(date).isNotNull() & F.col(session_key).isNotNull())
+    return keys.groupBy(date).agg(F.countDistinct(session_key).alias("total_session_count")).orderBy(date)
+
+
 def fill_days(series: DataFrame, keys: list[str], value: str = "total_session_count", date: str = "date") -> DataFrame:
     """Every date from each key's first to last date; missing days get 0.
 
-    Null dates are dropped first. The calendar is generated per key with
-    ``sequence``, so its size is the key's span in days.
+    Null dates are dropped first; a key has each date once. Each row is followed by
+    the idle days up to the key's next one, so the series is read once.
     """
     s = series.where(F.col(date).isNotNull())
-    extent = s.groupBy(*keys).agg(F.min(date).alias("_first"), F.max(date).alias("_last"))
-    calendar = extent.select(*keys, F.explode(F.sequence("_first", "_last")).alias(date))
-    return (
-        calendar.join(s.select(*keys, date, value), on=[*keys, date], how="left")
-        .withColumn(value, F.coalesce(F.col(value), F.lit(0)).cast("long"))
-        .select(*keys, date, value)
-    )
+    following = F.lead(date).over(Window.partitionBy(*keys).orderBy(date))
+    days = F.sequence(F.col(date), F.coalesce(F.date_sub("_next", 1), F.col(date)))
+    filled = s.withColumn("_next", following).withColumn("_day", F.explode(days))
+    count = F.when(F.col("_day") == F.col(date), F.col(value))
+    return filled.select(*keys, F.col("_day").alias(date), F.coalesce(count, F.lit(0)).cast("long").alias(value))
 
 
 def series_extent(dense: DataFrame, keys: list[str], value: str = "total_session_count", date: str = "date") -> DataFrame:

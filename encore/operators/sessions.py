@@ -63,7 +63,8 @@ def with_buckets(df: DataFrame, user: str = USER, time: str = TIME, gap_seconds:
     """Add ``_sec`` (whole epoch seconds) and ``_bucket`` to every row.
 
     Timed buckets number day-aligned slots in time order; null-time rows get
-    negative salted buckets, which sort before every timed one.
+    negative buckets, salted by track, which sort before every timed one. Only the
+    track's columns are read for that, where there are any.
     """
     check_columns(df, user, time)
     width = bucket_width(gap_seconds)
@@ -71,7 +72,8 @@ def with_buckets(df: DataFrame, user: str = USER, time: str = TIME, gap_seconds:
     sec = epoch_seconds(F.col(time), df.schema[time].dataType)
     day = floor_div(F.col(SEC), SECONDS_PER_DAY)
     slot = (F.pmod(F.col(SEC), F.lit(SECONDS_PER_DAY)) / F.lit(width)).cast("long")
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(NULL_TIME_SALTS))
+    spread = [c for c in (TRACK_ID, TRACK_NAME) if c in df.columns] or df.columns
+    salt = F.pmod(F.xxhash64(*spread), F.lit(NULL_TIME_SALTS))
     bucket = F.when(F.col(SEC).isNull(), F.lit(-1) - salt).otherwise(day * F.lit(per_day) + slot)
     return df.withColumn(SEC, sec).withColumn(BUCKET, bucket.cast("long"))
 

@@ -2,15 +2,13 @@
 
 Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), quantiles
 its Greenwald-Khanna summary (``percentile_approx``), both partial-aggregated on
-the map side. Heavy hitters use a Misra-Gries summary of ``capacity`` counters per
-task, merged by summing: each estimate is low by at most ``rows / (capacity + 1)``.
+the map side. Heavy hitters are found by its frequent-items sketch (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,49 +30,26 @@ def approx_quantiles(df: DataFrame, keys: list[str], col: Column, qs: list[float
     )
 
 
-def _misra_gries(items: list[str], capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            total += len(pdf)
-            counts = pdf.groupby(items, dropna=False, sort=False).size()
-            counters = counters.add(counts, fill_value=0) if len(counters) else counts.astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        if len(counters):
-            out = counters.reset_index()
-            out.columns = items + ["est"]
-            out["est"] = out["est"].astype("int64")
-            out["rows"] = 0
-            yield out
-        yield pd.DataFrame({**{c: [None] for c in items}, "est": [0], "rows": [total]})
-
-    return run
-
-
 def heavy_hitters(df: DataFrame, items: list[str], support: float = 0.001, error: float = 0.0005) -> DataFrame:
-    """Items holding at least ``support`` of all rows, with counts low by at most
-    ``error`` of all rows; no item below ``support - error`` is returned.
+    """Items holding at least ``support`` of all rows, with their counts.
 
-    Each task summarises its rows with ``capacity`` counters (a Misra-Gries
-    summary, batch by batch), so memory is bounded whatever the number of items.
+    A frequent-items sketch of bounded size finds the candidates, at most
+    ``1 / (support - error)`` of them, and only these are counted.
     """
-    capacity = int(2.0 / error) + 1
-    schema = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in items) + ", est bigint, rows bigint"
-    summaries = df.select(*items).mapInPandas(_misra_gries(items, capacity), schema)
-    total = df.agg(F.count(F.lit(1))).scalar()
-    merged = summaries.where(F.col("rows") == 0).groupBy(*items).agg(F.sum("est").cast("long").alias("est_count"))
-    return merged.where(F.col("est_count") >= F.lit(support - error / 2) * total).select(*items, "est_count")
-
-
-def with_draw(df: DataFrame, seed: int = 42) -> DataFrame:
-    """Add ``_u``, a uniform draw per row. Draw right after the scan, before any
-    shuffle, so the same input files and seed give the same draws."""
-    return df.withColumn("_u", F.rand(seed))
+    most = int(1 / (support - error)) + 1
+    tracked = 1 << math.ceil(math.log2(4 / error))
+    item = F.xxhash64(*items)
+    total, found = df.select(item.alias("item")).agg(F.count("*"), F.expr(f"approx_top_k(item, {most}, {tracked})")).first()
+    candidates = [r["item"] for r in found or []]
+    counts = df.where(item.isin(candidates)).groupBy(*items).agg(F.count("*").alias("est_count"))
+    return counts.where(F.col("est_count") >= F.lit(support) * total)
+
+
+def with_draw(table: DataFrame, seed: int = 42) -> DataFrame:
+    """Add ``_u``, a uniform draw for each row of a table of Parquet files. It depends on the
+    seed, the file's name and the row's place in it, not on how Spark splits the files."""
+    bits = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return table.withColumn("_u", F.shiftrightunsigned(bits, 11) / F.lit(float(1 << 53)))
 
 
 def sample_with_floor(tagged: DataFrame, key: str, fraction: float, columns: list[str]) -> DataFrame:

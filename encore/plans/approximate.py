@@ -54,6 +54,6 @@ def approx_heavy_hitter_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_plays_per_user(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """A reproducible 1% sample of clean plays that keeps every user."""
-    plays, profiles = tables.read_plays(spark, data_dir), tables.read_profiles_table(spark, data_dir)
-    tagged = cleaning.clean_plays(sketches.with_draw(plays, seed), profiles, PLAY_COLUMNS + ["_u"])
+    plays = sketches.with_draw(spark.read.parquet(f"{data_dir}/plays.parquet"), seed)
+    tagged = cleaning.clean_plays(plays, tables.read_profiles_table(spark, data_dir), PLAY_COLUMNS + ["_u"])
     return sketches.sample_with_floor(tagged, USER, 0.01, PLAY_COLUMNS)
