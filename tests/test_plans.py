@@ -24,3 +24,8 @@ def test_scan_reads_only_needed_columns(spark, odd):
 def test_one_user_filter_reaches_the_scan(spark, odd):
     p = reports.daily_session_counts_one_user(spark, odd)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in p and "u000000000" in p
+
+
+def test_dense_series_reads_the_log_once_without_artists(spark, odd):
+    scans = [line for line in plan(reports.dense_daily_series(spark, odd)).split("\n") if "ReadSchema" in line and "track_name" in line]
+    assert len(scans) == 1 and "artist" not in scans[0]
