@@ -24,8 +24,6 @@ from encore.llm.texts import BYTE_VALUES, RollingHash, flat, mixed, slices, word
 
 #: An n-gram is 52 bits of its hash, below the number of its text within a part.
 _BITS, _ROWS = 52, 1 << 12
-#: Fragments that two similar sets have in common at least.
-_COMMON = 2
 #: Most documents and n-grams of a cluster that are compared in one piece.
 BLOCK_DOCS, BLOCK_NGRAMS = 1024, 1 << 21
 #: n-grams whose overlaps are counted at a time.
@@ -74,11 +72,13 @@ class Similar:
         larger one of a pair. Sets that differ little have a signature in common."""
         size = np.diff(bounds)
         low, differ = self.classes(int(size.max(initial=0)))
+        # fragments in common at least: enough that they are hardly ever all empty
+        common = 2 + differ * (100 - self.percent) // 160
         own = np.searchsorted(low, size, "right") - 1
         text = np.repeat(np.arange(len(size)), size)
         out: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
         for role in (own, own - 1):
-            pieces = np.where((role > 0) & (differ[role] > 0), differ[role] + _COMMON, 0)
+            pieces = np.where((role > 0) & (differ[role] > 0), differ[role] + common[role], 0)
             use = pieces[text] > 0
             t, g = text[use], grams[use]
             if not len(t):
@@ -90,7 +90,7 @@ class Similar:
             t, piece = t[first], piece[first]
             # sets with so many empty fragments that only these might be in common
             filled = np.bincount(t, minlength=len(size))
-            for k in np.flatnonzero(pieces - filled >= _COMMON):
+            for k in np.flatnonzero((pieces > 0) & (pieces - filled >= common[role])):
                 empty = np.setdiff1d(np.arange(pieces[k]), piece[t == k])
                 t, piece, content = np.r_[t, np.full(len(empty), k)], np.r_[piece, empty], np.r_[content, np.zeros(len(empty), np.uint64)]
             out.append((t, mixed(content + mixed((role[t] << 32 | piece).astype(np.uint64) + np.uint64(1)))))
@@ -125,37 +125,55 @@ class Similar:
         return root
 
 
-def _sketches(docs: DataFrame, similar: Similar) -> DataFrame:
-    """``doc_id``, ``size`` and ``same`` (equal for equal sets) of each text, and its
-    ``signatures``. Of equal sets that are read together, one has them."""
+def _sizes(docs: DataFrame, similar: Similar) -> DataFrame:
+    """``doc_id``, ``size`` and ``same`` (equal for equal sets) of each text."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, rows=_ROWS)):
             grams, bounds = similar.sets(*flat(part.column("text")))
-            sums = np.r_[np.uint64(0), np.cumsum(mixed(grams))]
-            same = mixed(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64))
-            text, signature = similar.signatures(grams, bounds)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(np.diff(bounds).astype(np.int64)), pa.array(_same(grams, bounds).view(np.int64))],
+                ["doc_id", "size", "same"],
+            )
+
+    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, size long, same long")
+
+
+def _same(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    sums = np.r_[np.uint64(0), np.cumsum(mixed(grams))]
+    return mixed(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64))
+
+
+def _signatures(docs: DataFrame, similar: Similar) -> DataFrame:
+    """``same`` and each ``signature`` of the texts. Of equal sets that are read together
+    only one has them."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in slices(batch, rows=_ROWS)):
+            grams, bounds = similar.sets(*flat(part.column("text")))
+            same = _same(grams, bounds)
             first = np.zeros(len(part), bool)
             first[np.unique(same, return_index=True)[1]] = True
+            text, signature = similar.signatures(grams, bounds)
             text, signature = text[first[text]], signature[first[text]]
-            order = np.argsort(text, kind="stable")
-            offsets = np.searchsorted(text[order], np.arange(len(part) + 1)).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(signature[order].view(np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.diff(bounds).astype(np.int64)), pa.array(same.view(np.int64)), lists],
-                ["doc_id", "size", "same", "signatures"],
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(same[text].view(np.int64)), pa.array(signature.view(np.int64))], ["same", "signature"])
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, size long, same long, signatures array<long>")
+    return docs.where("doc_id is not null").select("text").mapInArrow(sign, "same long, signature long")
 
 
 def _compared(docs: DataFrame, clusters: DataFrame, similar: Similar) -> DataFrame:
     """Links ``a``, ``b`` between similar documents of a cluster, enough to connect each
     group. Large clusters are cut into blocks, and each pair of blocks is compared."""
-    blocks = clusters.groupBy("cluster").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("size") / BLOCK_NGRAMS)).cast("int").alias("blocks")
-    )
-    clusters = clusters.join(blocks, "cluster").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")).select("doc_id", "cluster", "blocks", "own")
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("size") / BLOCK_NGRAMS)).cast("int").alias("blocks")
+    # similar sets are of the same size class or of neighbouring ones, so a large cluster falls into parts
+    low = F.array(*(F.lit(int(x)).cast("long") for x in similar.classes(1 << 40)[0]))
+    own = F.size(F.filter(low, lambda x: x <= F.col("size")))
+    parts = F.when(F.col("blocks") > 1, F.array(own, own - 1)).otherwise(F.array(F.lit(0)))
+    clusters = clusters.join(clusters.groupBy("cluster").agg(blocks), "cluster").select(
+        "doc_id", "size", F.explode(parts).alias("part"), "cluster"
+    ).select("doc_id", "size", F.xxhash64("cluster", "part").alias("cluster"))
+    clusters = clusters.join(clusters.groupBy("cluster").agg(blocks), "cluster").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    clusters = clusters.select("doc_id", "cluster", "blocks", "own")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, rows=_ROWS)):
@@ -198,11 +216,11 @@ def similar_documents(docs: DataFrame, similar: Similar = Similar()) -> DataFram
     nothing. Rows that share an id count as one document; one without an id has a null
     component and links with nothing.
     """
-    sketches = stored(_sketches(docs, similar), "sketches")
+    sketches = stored(_sizes(docs, similar), "sketches")
     # documents with equal sets are one: the first of them
-    firsts = sketches.where("size > 0").groupBy("same", "size").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    firsts = sketches.where("size > 0").groupBy("same", "size").agg(F.min("doc_id").alias("first"))
     met = (
-        sketches.where("doc_id is not null").select("same", F.explode("signatures").alias("signature"))
+        _signatures(docs, similar)
         .withColumn("least", F.min("same").over(Window.partitionBy("signature")))
         .where("same <> least").select(F.col("same").alias("a"), F.col("least").alias("b"))
     )
@@ -211,7 +229,7 @@ def similar_documents(docs: DataFrame, similar: Similar = Similar()) -> DataFram
     clusters = firsts.where("first is not null").join(clusters, "same").select(F.col("first").alias("doc_id"), "size", "cluster")
     groups = components(_compared(docs, clusters, similar))
     firsts = firsts.join(groups, firsts["first"] == groups["node"], "left").select("same", "size", F.coalesce("component", "first").alias("component_id"))
-    return sketches.select("doc_id", "size", "same").join(firsts, ["same", "size"], "left").select(
+    return sketches.join(firsts, ["same", "size"], "left").select(
         "doc_id", F.col("size").alias("n_shingles"),
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
     )

@@ -50,8 +50,9 @@ def test_automaton_knows_only_earlier_documents():
     assert list(automaton.matches(list("abc"), 1)) == [0, 0, 0]
 
 
-@pytest.mark.parametrize("similar", [Similar(3, 90), Similar(5, 80), Similar(1, 50)])
-def test_similar_documents(spark, similar):
+@pytest.mark.parametrize(("similar", "block"), [(Similar(3, 90), 1024), (Similar(5, 80), 2), (Similar(1, 50), 3)])
+def test_similar_documents(spark, monkeypatch, similar, block):
+    monkeypatch.setattr("encore.llm.jaccard.BLOCK_DOCS", block)
     sets = {}
     for i, t, *_ in documents():
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))

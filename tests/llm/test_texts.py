@@ -93,11 +93,11 @@ def test_main_text_of_other_templates(spark):
 
 def test_one_of_each_group_of_similar_lines(spark):
     long = prose(9, 60)
-    near = long.replace(long.split()[30], "changed", 1)
+    near = long.replace(" ", " of ", 3)
     rows = [(1, long + "\nshort\nown line of the first document", *"abc"), (2, "short\n" + long.upper(), *"abc"), (3, near + "\nother words are in this line", *"abc"),
             (4, None, *"abc"), (5, "", *"abc"), (None, long, *"abc"), (6, long + "\n" + long, *"abc")]
     got = {r.doc_id: r.text for r in lines.without_repeated_lines(frame(spark, rows)).collect()}
-    assert got == {1: rows[0][1], 2: "short", 3: "other words are in this line", 4: None, 5: "", None: long, 6: ""} or got[3] == rows[2][1]
+    assert got == {1: rows[0][1], 2: "short", 3: "other words are in this line", 4: None, 5: "", None: long, 6: ""}
     assert lines.without_repeated_lines(frame(spark, [])).count() == 0
 
 
