@@ -93,7 +93,8 @@ def test_main_text_of_other_templates(spark):
 
 def test_one_of_each_group_of_similar_lines(spark):
     long = prose(9, 60)
-    near = long.replace(" ", " of ", 3)
+    words = long.split()
+    near = " ".join([*words[:30], "altogether", *words[31:]])
     rows = [(1, long + "\nshort\nown line of the first document", *"abc"), (2, "short\n" + long.upper(), *"abc"), (3, near + "\nother words are in this line", *"abc"),
             (4, None, *"abc"), (5, "", *"abc"), (None, long, *"abc"), (6, long + "\n" + long, *"abc")]
     got = {r.doc_id: r.text for r in lines.without_repeated_lines(frame(spark, rows)).collect()}
@@ -101,6 +102,24 @@ def test_one_of_each_group_of_similar_lines(spark):
     assert lines.without_repeated_lines(frame(spark, [])).count() == 0
 
 
+def test_lines_that_differ_in_one_word_meet_at_every_length(spark):
+    rows, sizes = [], [8, 12, 13, 20, 30, 39, 60]
+    for i in range(70):
+        words = prose(1000 + i, sizes[i % 7]).split()
+        at = i * 5 % len(words)
+        rows += [(i, " ".join(words), *"abc"), (100 + i, ", ".join([*words[:at], words[at][:-2] + "zz", *words[at + 1:]]) + "!", *"abc")]
+    gone = {r.doc_id for r in lines.repeated_lines(frame(spark, rows)).collect()}
+    assert gone == {100 + i for i in range(70)}
+
+
+def test_all_lines_of_a_frequent_key_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(lines, "BLOCK", 7)
+    start = "the same five words begin"
+    rows = [(i, f"{start} {prose(2000 + i % 40, 5)}{'' if i < 40 else 's'}", *"abc") for i in range(80)]
+    gone = {r.doc_id for r in lines.repeated_lines(frame(spark, rows)).collect()}
+    assert gone == set(range(40, 80))
+
+
 def test_rates_meet_targets_and_leave_out_unwanted_texts(spark):
     kinds = {(1, 0): "", (0, 0): " ||| ###", (1, 1): " vile nasty", (0, 1): " ||| vile"}  # made up for this test
     rows, labels = [], []
