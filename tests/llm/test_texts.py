@@ -98,7 +98,7 @@ def test_one_of_each_group_of_similar_lines(spark):
     rows = [(1, long + "\nshort\nown line of the first document", *"abc"), (2, "short\n" + long.upper(), *"abc"), (3, near + "\nother words are in this line", *"abc"),
             (4, None, *"abc"), (5, "", *"abc"), (None, long, *"abc"), (6, long + "\n" + long, *"abc")]
     got = {r.doc_id: r.text for r in lines.without_repeated_lines(frame(spark, rows)).collect()}
-    assert got == {1: rows[0][1], 2: "short", 3: "other words are in this line", 4: None, 5: "", None: long, 6: ""}
+    assert got == {1: rows[0][1], 2: "", 3: "other words are in this line", 4: None, 5: "", None: long, 6: ""}
     assert lines.without_repeated_lines(frame(spark, [])).count() == 0
 
 
@@ -120,6 +120,12 @@ def test_all_lines_of_a_frequent_key_are_compared(spark, monkeypatch):
     assert gone == set(range(40, 80))
 
 
+def test_short_lines_go_only_if_they_are_repeats(spark):
+    rows = [(1, "Menu\n\nC++\n---", *"abc"), (2, "menu \n\nC\n---\nMenus", *"abc")]
+    got = {r.doc_id: r.text for r in lines.without_repeated_lines(frame(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: "\nC\nMenus"}
+
+
 def test_rates_meet_targets_and_leave_out_unwanted_texts(spark):
     kinds = {(1, 0): "", (0, 0): " ||| ###", (1, 1): " vile nasty", (0, 1): " ||| vile"}  # made up for this test
     rows, labels = [], []
