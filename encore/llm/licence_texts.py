@@ -88,12 +88,12 @@ products derived from this software without specific prior written permission.
 
 #: Licence and digest of its canonical text, for licences too long to keep here.
 DIGESTS = [
-    ("Apache-2.0", "27030dc0f352857299c6f787c09071130c1176ef10e739bf150a68e2ca1f465b"),
-    ("CC0-1.0", "a3a5e2ded6629d49d2ec49f2d28f310c39c3018021a47e3b95b39dacad7cc115"),
-    ("GFDL-1.3", "efc4b95347c5255439c9b302ed5e6db5350a0842baa104ab7c64e889e755ece9"),
-    ("GPL-2.0", "15c581816ad09f2e4f07941d45fd0a4cd5d89d6bbd1cd8c851ebcc19d03ce8b1"),
-    ("GPL-3.0", "da3a2f6286a157a2acd0b1ce78b85d425e46a4f135014f33a0f9098856a58257"),
-    ("LGPL-2.1", "519c2794181508bb1490f401ac1b8234ccef64e0a2fc60e5369125fe9ffffcb2"),
-    ("LGPL-3.0", "2e6ed34fc50602fbd28ffebe6745f01c9401e548660df4d4fde4fde92b2f87c7"),
-    ("MPL-2.0", "892280cc3d2e08edc239adc7dc5f463566f895f363932fbfe7972ffb7d9b8184"),
+    ("Apache-2.0", "95f35d79ea3bab75c250549d6a03cef242e0547d78c99e26fcede49936fb0184"),
+    ("CC0-1.0", "96bdc7f63190fb4bd1ae584b890300ed7517d858b34c945642a3b9b2f1612a5f"),
+    ("GFDL-1.3", "2d36daeff2ad303badb6dee8149748be25e22974dd468e1e8a55cf40f16fc01d"),
+    ("GPL-2.0", "e95eb1718f9f373d56cc586a5f7d1bfa11668867f6e85e982d2b6108b97d90a1"),
+    ("GPL-3.0", "5e06bcb7b8c914d3ffb433229937b503a624ae6c7bb9ac1cad01e35a324bcb6d"),
+    ("LGPL-2.1", "d3826e4e563a04a354453ff139a32b19d6c3fe283f518eb566107c54e18cd01f"),
+    ("LGPL-3.0", "aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be"),
+    ("MPL-2.0", "f82071285728ca3ec7685ee9bc4acdae0b8267142a4d20b8f1805eabedb4a98a"),
 ]

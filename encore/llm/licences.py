@@ -1,7 +1,7 @@
 """Licence scans: texts that are a known licence or notice, whatever their typography.
 
 A text is brought to a canonical form (small letters, no punctuation, no copyright
-lines, one spelling of equivalent words) and its digest is joined to the digests of
+statements, one spelling of equivalent words) and its digest is joined to the digests of
 known licences. Only whole texts match: a document, or a line of one.
 """
 
@@ -14,12 +14,22 @@ from pyspark.sql import functions as F
 
 from encore.llm.licence_texts import DIGESTS, EQUIVALENT, TEXTS
 
-_COPYRIGHT = r"(?m)^[^\n]*(?:copyright|©|\(c\))[^\n]*$"
+#: A copyright statement starts a line and names a year or holder. Licences also speak of
+#: copyright, where a line may break before the word, and such text has to stay.
+_START = (
+    r"(?im)^[^\p{L}\p{N}\n(©]*(?:portions )?(?:©|\(c\) *(?:copyright *)?(?:19|20)\d\d|copyright[ :]*(?:\(c\)|©|[<\[]?(?:(?:19|20)\d\d|year)"
+    r"|(?-i:(?<=Copyright )(?:by )?(?!Licen|Holder|Owner|Notice|Law|Act)\p{Lu})))"
+)
+#: It ends with the line, its sentence, or where a licence begins.
+_END = (
+    r"[^\n]*?(?:$|(?=\b(?:permission (?:is|to)|redistribution and|licen[cs]ed under|released under|everyone is permitted)\b)"
+    r"|(?<=[\p{L}\p{N}]{2}|\d\d [\p{L}\p{N}])\.(?= +(?-i:\p{Lu}\p{Ll}* \p{Ll})))(?:\s*all rights reserved\b\.?)?"
+)
 
 
 def canonical(text: Column) -> Column:
-    """Small letters and digits in single spaces, line feeds kept, without copyright lines."""
-    text = F.regexp_replace(F.lower(text), _COPYRIGHT, "")
+    """Small letters and digits in single spaces, line feeds kept, without copyright statements."""
+    text = F.lower(F.regexp_replace(text, _START + _END, ""))
     text = reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), EQUIVALENT, text)
     return F.regexp_replace(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "), r" ?\n ?", "\n")
 
@@ -42,7 +52,7 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Per ``doc_id``: ``digest`` of the whole canonical text, the ``licence`` that it is,
     if any, and ``notices``, the known texts that make up a whole line of it.
 
-    Documents without text, or of copyright lines alone, have a null digest. Rows that
+    Documents without text, or of copyright statements alone, have a null digest. Rows that
     share an id count as one document, those without an id too. Of licences with equal
     digests the first by name is reported. Other columns are ignored.
     """

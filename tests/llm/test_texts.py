@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 
 from pyspark.sql import functions as F
 
@@ -21,6 +22,21 @@ def test_licences_match_whatever_their_typography(spark):
     assert got == {1: ("MIT", []), 2: (None, []), 3: (None, ["MIT"]), 4: (None, []), 5: (None, []), None: (None, [])}
 
 
+def test_licences_match_at_every_line_width(spark):
+    notice = "Copyright (c) 2020 Jane Doe. All rights reserved."  # made up for this test
+    rows, wanted = [], {}
+    for licence, text in TEXTS:
+        for width in (30, 47, 72, 79, 100, 10**6):
+            for head in ("", notice + "\n\n", notice + " "):
+                wanted[len(rows)] = licence
+                rows.append((len(rows), head + textwrap.fill(text, width), *"abc"))
+    for text in ("Copyright 2020 X. Released under the MIT License.", "Copyright Jane Doe\nReleased under the MIT License."):
+        wanted[len(rows)] = "MIT"
+        rows.append((len(rows), text, *"abc"))
+    got = {r.doc_id: r.licence for r in licences.scan_licences(frame(spark, rows), licences.known_licences(spark)).collect()}
+    assert got == wanted
+
+
 def edits(item: bytes, text: bytes) -> int:
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item):
