@@ -86,6 +86,10 @@ products derived from this software without specific prior written permission.
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
 ]
 
+#: Licence files mostly start with a title.
+_TITLES = ["MIT License", "ISC License", "BSD 2-Clause License", "BSD 3-Clause License"]
+TEXTS += [(licence, f"{title}\n\n{text}") for title, (licence, text) in zip(_TITLES, TEXTS)]
+
 #: Licence and digest of its canonical text, for licences too long to keep here.
 DIGESTS = [
     ("Apache-2.0", "95f35d79ea3bab75c250549d6a03cef242e0547d78c99e26fcede49936fb0184"),
