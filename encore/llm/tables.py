@@ -2,18 +2,33 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.workspace import run_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+#: Folders written by this process.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def stored(df: DataFrame, name: str, instead_of: DataFrame | None = None) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, so that later steps neither
-    repeat its work nor depend on the executors that did it."""
+    repeat its work nor depend on the executors that did it.
+
+    ``instead_of`` is a table that this function returned before and that nothing reads any
+    more. Its folder is removed once the new one is complete.
+    """
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    if instead_of is not None and (old := _FOLDERS.pop(instead_of, None)):
+        folder = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
+        folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    out = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[out] = path
+    return out
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -25,9 +40,9 @@ def components(links: DataFrame) -> DataFrame:
     neighbours are gathered in one place.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
+    before = table = None
     while True:
-        links = stored(links, "links")
+        links = table = stored(links, "links", instead_of=table)
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -98,5 +98,5 @@ def words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     cuts = ends[1:-1][(ends[1:-1] > 0) & (ends[1:-1] < len(data))]
     cuts = np.unique(cuts[inside[cuts] & inside[cuts + 1]]) if len(cuts) else cuts
     if len(cuts):  # two texts that touch without a separator
-        starts, stops = np.union1d(starts, cuts), np.union1d(stops, cuts)
+        starts, stops = np.sort(np.r_[starts, cuts]), np.sort(np.r_[stops, cuts])
     return starts, stops, np.searchsorted(starts, ends)
