@@ -122,9 +122,10 @@ def _named(docs: DataFrame) -> DataFrame:
 
 
 def _chance(n: Column | int, total: str, kept: str = "kept") -> Column:
-    """Share of a term with ``n`` of ``total`` occurrences, in whole parts of ``SCALE``."""
+    """Share of a term with ``n`` of ``total`` occurrences, in whole parts of ``SCALE``.
+    Where no terms are kept this is never used, but must not fail."""
     n = F.lit(n).cast("decimal(19,0)")
-    return F.call_function("div", (n + 1) * F.lit(SCALE).cast("decimal(10,0)"), (F.col(total) + F.col(kept)).cast("decimal(19,0)")) + 1
+    return F.call_function("div", (n + 1) * F.lit(SCALE).cast("decimal(10,0)"), F.greatest(F.col(total) + F.col(kept), F.lit(1)).cast("decimal(19,0)")) + 1
 
 
 def _excess(p: Column, q: Column) -> Column:
