@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 
 from encore.llm.centroids import clusters
+from encore.llm.graphs import Graph
+from encore.llm.near_vectors import near_copies_of_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, cluster int, near string"
 
@@ -50,4 +52,37 @@ def test_clusters(spark, dim, k, rounds):
 
 
 def test_no_vectors(spark):
-    assert clusters(spark.createDataFrame([], SCHEMA)).count() == 0
+    empty = spark.createDataFrame([], SCHEMA)
+    assert [f(empty).count() for f in (clusters, near_copies_of_vectors)] == [0, 0]
+
+
+@pytest.mark.parametrize("shard", [1 << 15, 60])
+def test_near_copies(spark, monkeypatch, shard):
+    monkeypatch.setattr("encore.llm.near_vectors.SHARD", shard)
+    monkeypatch.setattr("encore.llm.near_vectors.QUERIES", 2 * shard)
+    rows = vectors(64)
+    one = {i: x.astype(float) for i, x in usable(rows, 64) if i is not None and x.any()}
+    ids, x = list(one), np.array(list(one.values()))
+    x /= np.abs(x).max(axis=1, keepdims=True)
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    near = x @ x.T >= 0.9
+    component = {i: i for i, *_ in rows if i is not None}
+    for _ in ids:
+        new = {i: min(component[ids[k]] for k in np.flatnonzero(near[at])) for at, i in enumerate(ids)}
+        if all(component[i] == c for i, c in new.items()):
+            break
+        component |= new
+    links = {i: int(near[at].sum()) - 1 for at, i in enumerate(ids)}
+    want = [(i, links.get(i, 0), component.get(i), i is None or component[i] == i) for i, *_ in rows]
+    got = near_copies_of_vectors(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+
+
+def test_graph_finds_most_neighbours():
+    r = np.random.default_rng(2)
+    x = np.repeat(r.normal(size=(900, 16)), r.integers(1, 9, 900), axis=0)
+    x += r.normal(size=x.shape) * 0.1
+    x = (x / np.linalg.norm(x, axis=1)[:, None]).astype(np.float32)
+    a, b = Graph(x).within(x, 0.9, 16)
+    want = set(zip(*np.nonzero(x @ x.T >= 0.9), strict=True))
+    assert len(set(zip(a, b, strict=True)) & want) > 0.97 * len(want)
