@@ -128,14 +128,36 @@ def test_lines_that_differ_in_one_word_meet_at_every_length(spark):
     assert gone == {100 + i for i in range(70)}
 
 
-def test_all_lines_of_a_frequent_key_are_compared(spark, monkeypatch):
-    monkeypatch.setattr(lines, "BLOCK", 7)
+def test_all_lines_that_begin_alike_are_compared(spark):
     start = "the same five words begin"
     rows = [(i, f"{start} {prose(2000 + i % 40, 5)}{'' if i < 40 else 's'}", *"abc") for i in range(80)]
     gone = {r.doc_id for r in lines.repeated_lines(frame(spark, rows)).collect()}
     assert gone == set(range(40, 80))
 
 
+def test_scattered_typos_and_texts_without_line_breaks(spark):
+    rows, r = [], random.Random(4)
+    for i in range(40):
+        text = list(prose(3000 + i, 20))
+        rows.append((i, "".join(text), *"abc"))
+        for at in r.sample(range(len(text)), 4):
+            text[at] = "q"
+        rows.append((100 + i, "".join(text), *"abc"))
+    long, other = ([f"word{r.randrange(5000)}" for _ in range(9000)] for _ in range(2))
+    near = [*long[:4000], "altogether", *long[4003:8000], *long[8010:]]
+    rows += [(200, " ".join(long), *"abc"), (201, " ".join(near), *"abc"), (202, " ".join(other), *"abc"), (203, "x" * 60_000, *"abc")]
+    gone = {r.doc_id for r in lines.repeated_lines(frame(spark, rows)).collect()}
+    assert gone <= {*range(100, 140), 201} and 201 in gone
+    assert len(gone) >= 37
+
+
+def test_documents_with_little_of_their_own(spark):
+    shared = "\n".join(prose(4000 + i, 12) for i in range(9))
+    rows = [(1, shared, *"abc"), (2, shared + "\n" + prose(1, 12), *"abc"), (3, shared + "\n" + prose(2, 100), *"abc")]
+    got = {r.doc_id: r.text for r in lines.without_repeated_lines(frame(spark, rows), own=0.2).collect()}
+    assert got == {1: shared, 2: "", 3: prose(2, 100)}
+
+
 def test_short_lines_go_only_if_they_are_repeats(spark):
     rows = [(1, "Menu\n\nC++\n---", *"abc"), (2, "menu \n\nC\n---\nMenus", *"abc")]
     got = {r.doc_id: r.text for r in lines.without_repeated_lines(frame(spark, rows)).collect()}
