@@ -184,15 +184,16 @@ def concentrated_loglik(y: np.ndarray, params, s: int = 7) -> tuple[float, float
     return -0.5 * (n * math.log(2 * math.pi * sigma2) + n + slf), sigma2
 
 
-def nelder_mead(f, x0: np.ndarray, max_evals: int, step: float = 0.5, xtol: float = 1e-4, ftol: float = 1e-8):
-    """Minimise f from x0 with the Nelder-Mead simplex; returns (x, fx, converged)."""
+def simplex_search(x0: np.ndarray, max_evals: int, step: float = 0.5, xtol: float = 1e-4, ftol: float = 1e-8):
+    """Minimise a function from x0 with the Nelder-Mead simplex. Yields lists of points, is
+    sent their values, and returns (x, fx, converged), so that many searches can go on at once."""
     n = len(x0)
     simplex = [np.array(x0, dtype=float)]
     for i in range(n):
         v = np.array(x0, dtype=float)
         v[i] += step
         simplex.append(v)
-    values = [f(v) for v in simplex]
+    values = list((yield simplex))
     evals = n + 1
     while evals < max_evals:
         order = np.argsort(values)
@@ -203,11 +204,11 @@ def nelder_mead(f, x0: np.ndarray, max_evals: int, step: float = 0.5, xtol: floa
             return simplex[0], values[0], True
         centroid = np.mean(simplex[:-1], axis=0)
         xr = centroid + (centroid - simplex[-1])
-        fr = f(xr)
+        (fr,) = yield [xr]
         evals += 1
         if fr < values[0]:
             xe = centroid + 2.0 * (centroid - simplex[-1])
-            fe = f(xe)
+            (fe,) = yield [xe]
             evals += 1
             simplex[-1], values[-1] = (xe, fe) if fe < fr else (xr, fr)
         elif fr < values[-2]:
@@ -215,40 +216,121 @@ def nelder_mead(f, x0: np.ndarray, max_evals: int, step: float = 0.5, xtol: floa
         else:
             outside = fr < values[-1]
             xc = centroid + 0.5 * ((xr if outside else simplex[-1]) - centroid)
-            fc = f(xc)
+            (fc,) = yield [xc]
             evals += 1
             if fc < (fr if outside else values[-1]):
                 simplex[-1], values[-1] = xc, fc
             else:
                 best = simplex[0]
                 simplex = [best] + [best + 0.5 * (v - best) for v in simplex[1:]]
-                values = [values[0]] + [f(v) for v in simplex[1:]]
+                values = [values[0], *(yield simplex[1:])]
                 evals += n
     i = int(np.argmin(values))
     return simplex[i], values[i], False
 
 
-def fit(y: np.ndarray, s: int = 7, min_days: int = MIN_TRAIN_DAYS, max_evals: int = 5000) -> Fit:
-    """Maximum-likelihood coefficients for one level series (NaN = missing day).
+def logliks(w: np.ndarray, lengths: np.ndarray, params: np.ndarray, s: int = 7) -> np.ndarray:
+    """Log-likelihood of many complete differenced series at once, each with its own
+    parameters and ``sigma2`` at its maximum.
 
-    ``status`` is ``ok``, ``short`` (too few days), ``unconverged`` (the coefficients may
-    not be the best) or ``failed``. A series without noise has coefficients 0.
+    ``w`` has a column for each series, longest first, of ``lengths`` days. The filter only
+    carries the gain and its change from day to day (Morf, Sidhu and Kailath 1974), not the
+    covariance, until they all stand still.
     """
-    y = np.asarray(y, dtype=float)
+    phi, theta, sphi, stheta = params.T
+    r, k = s + 2, len(lengths)
+    ar, noise = np.zeros((r, k)), np.zeros((r, k))
+    ar[0], ar[s - 1], ar[s], noise[0], noise[1], noise[s], noise[s + 1] = phi, sphi, -phi * sphi, 1.0, theta, stheta, theta * stheta
+    T = np.zeros((k, r, r))
+    T[:, :, 0] = ar.T
+    T[:, np.arange(r - 1), np.arange(1, r)] = 1.0
+    cov, power = noise.T[:, :, None] * noise.T[:, None, :], T
+    for _ in range(60):  # cov sums twice as many days with each round
+        more = power @ cov @ power.transpose(0, 2, 1)
+        cov = cov + more
+        if np.abs(more).max() <= 1e-15 * np.abs(cov).max():
+            break
+        power = power @ power
+    f = cov[:, 0, 0].copy()
+    gain = (T @ cov[:, :, :1])[:, :, 0].T.copy()  # times f
+    both = np.stack([np.zeros((r, k)), gain / f], axis=1)  # the state, and how the gain changes
+    size = -f
+    errors, variances = np.zeros_like(w), np.ones_like(w)
+    steady, ends = False, np.searchsorted(-lengths, -np.arange(1, lengths[0] + 1), "right")
+    for t, on in enumerate(ends.tolist()):
+        if on < both.shape[2]:  # some series have ended
+            both, gain, size, ar, f = (x[..., :on] for x in (both, gain, size, ar, f))
+        v = np.subtract(w[t, :on], both[0, 0], out=errors[t, :on])
+        variances[t, :on] = f
+        moved = ar[:, None] * both[0]
+        moved[:-1] += both[1:]
+        moved[:, 0] += gain * (v / f)
+        if not steady:
+            first = both[0, 1]
+            step = size * first
+            gain = gain + moved[:, 1] * step
+            next_f = f + first * step
+            moved[:, 1] -= gain * (first / next_f)
+            size = size + step * step / f
+            f = next_f
+            steady = t % 8 == 7 and bool((np.abs(moved[:, 1] ** 2 * size).max(axis=0) < 1e-12 * f).all())
+        both = moved
+    with np.errstate(divide="ignore", invalid="ignore"):
+        squares, log_f = (errors * errors / variances).sum(axis=0), np.log(variances).sum(axis=0)
+        return -0.5 * (lengths * (np.log(2 * math.pi * squares / lengths) + 1) + log_f)
+
+
+#: Series that are fitted at the same time.
+TOGETHER = 256
+
+
+def fit_many(series: list[np.ndarray], s: int = 7, min_days: int = MIN_TRAIN_DAYS, max_evals: int = 5000) -> list[Fit]:
+    """``fit`` for each of ``series``. Those without missing days are filtered together."""
+    out: list[Fit | None] = [None] * len(series)
+    noisy = []
+    for i, y in enumerate(series):
+        out[i] = _without_search(y, s, min_days)
+        if out[i] is None and np.isnan(y).any():
+            out[i] = fit(y, s, min_days, max_evals)
+        elif out[i] is None:
+            noisy.append(i)
+    noisy.sort(key=lambda i: -len(series[i]))
+    for part in (noisy[k : k + TOGETHER] for k in range(0, len(noisy), TOGETHER)):
+        w = np.zeros((len(series[part[0]]) - s - 1, len(part)))
+        for column, i in enumerate(part):
+            w[: len(series[i]) - s - 1, column] = difference(series[i], s)
+        lengths = np.array([len(series[i]) - s - 1 for i in part])
+        searches = [simplex_search(np.zeros(4), max_evals) for _ in part]
+        asked = {column: next(search) for column, search in enumerate(searches)}
+        while asked:
+            columns = np.repeat(list(asked), [len(points) for points in asked.values()])
+            values = -logliks(w[:, columns], lengths[columns], np.tanh(np.concatenate(list(asked.values()))), s)
+            values = np.where(np.isfinite(values), values, 1e300).tolist()
+            for column, points in list(asked.items()):
+                own, values = values[: len(points)], values[len(points) :]
+                try:
+                    asked[column] = searches[column].send(own)
+                except StopIteration as stop:
+                    del asked[column]
+                    out[part[column]] = _fitted(series[part[column]], stop.value[0], stop.value[2], s)
+    return out
+
+
+def _without_search(y: np.ndarray, s: int, min_days: int) -> Fit | None:
+    """The outcome for a series that is too short, or has no noise."""
     nan = float("nan")
-    observed = int(np.sum(~np.isnan(y)))
+    known = ~np.isnan(y)
+    observed = int(np.sum(known))
     if observed < min_days:
         return Fit(nan, nan, nan, nan, nan, nan, "short", observed)
-    known = ~np.isnan(y)
     if np.all(difference(y, s) == 0) or np.all(y[known] == y[known][0]):
-        return Fit(0.0, 0.0, 0.0, 0.0, 0.0, nan, "ok", observed)
+        return Fit(0.0, 0.0, 0.0, 0.0, 0.0, nan, "flat", observed)
+    return None
 
-    def objective(x):
-        ll, _ = concentrated_loglik(y, np.tanh(x), s)
-        return -ll if math.isfinite(ll) else 1e300
 
+def _fitted(y: np.ndarray, x: np.ndarray, converged: bool, s: int) -> Fit:
+    nan, observed = float("nan"), int(np.sum(~np.isnan(y)))
     try:
-        x, _, converged = nelder_mead(objective, np.zeros(4), max_evals=max_evals)
         p = np.tanh(x)
         ll, sigma2 = concentrated_loglik(y, p, s)
         if not (math.isfinite(ll) and math.isfinite(sigma2)):
@@ -258,9 +340,38 @@ def fit(y: np.ndarray, s: int = 7, min_days: int = MIN_TRAIN_DAYS, max_evals: in
         return Fit(nan, nan, nan, nan, nan, nan, "failed", observed)
 
 
+def fit(y: np.ndarray, s: int = 7, min_days: int = MIN_TRAIN_DAYS, max_evals: int = 5000) -> Fit:
+    """Maximum-likelihood coefficients for one level series (NaN = missing day).
+
+    ``status`` is ``ok``, ``flat`` (a series without noise, whose coefficients are 0),
+    ``short`` (too few days), ``unconverged`` (the coefficients may not be the best) or
+    ``failed``.
+    """
+    y = np.asarray(y, dtype=float)
+    done = _without_search(y, s, min_days)
+    if done is not None:
+        return done
+    search = simplex_search(np.zeros(4), max_evals)
+    points = next(search)
+    while True:
+        values = []
+        for x in points:
+            try:
+                ll = concentrated_loglik(y, np.tanh(x), s)[0]
+            except (np.linalg.LinAlgError, ValueError, OverflowError):
+                ll = float("nan")
+            values.append(-ll if math.isfinite(ll) else 1e300)
+        try:
+            points = search.send(values)
+        except StopIteration as stop:
+            return _fitted(y, stop.value[0], stop.value[2], s)
+
+
 def forecast(y: np.ndarray, fitted: Fit, steps: int, s: int = 7, z: float = Z95):
-    """Mean, standard error, lower and upper bound for steps 1..steps after the last day."""
+    """Mean, standard error, lower and upper bound for steps 1..steps after the last day.
+    A series of a season or less is taken to have begun at its first value earlier."""
     y = np.asarray(y, dtype=float)
+    y = np.r_[np.full(max(0, s + 1 - len(y)), y[:1]), y]
     T, R = state_space(*polynomials(fitted.phi, fitted.theta, fitted.seasonal_phi, fitted.seasonal_theta, s=s))
     A, B = level_system(T, R, s)
     BB = np.outer(B, B)

@@ -1,17 +1,16 @@
 """Fit, forecast and backtest the seasonal model for every key in parallel.
 
-Input is a long table ``(keys..., date, value)``. Rows are hash-partitioned by key
-into a fixed number of partitions (adaptive execution would otherwise merge the
-small shuffle into one task and fit every key serially), then each key's series
-goes to :mod:`.sarima` through ``applyInPandas``. One key's group holds one row per
-day of its span, so memory per task is bounded by the span, not the data volume.
-A key that is too short or fails to fit gets a ``status`` and null values; it never
-fails the job.
+Input is a long table ``(keys..., date, value)``. Each key's series becomes one row with
+a value per day of its span, and each task fits all of its series at the same time, see
+:func:`.sarima.fit_many`. Rows are dealt to a fixed number of partitions, as adaptive
+execution would merge the small shuffle into one task. A key that is too short or fails
+to fit gets a ``status`` and null values; it never fails the job.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,31 +35,58 @@ def _key_schema(df: DataFrame, keys: list[str]) -> str:
     return ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
 
 
-def _partitions(df: DataFrame) -> int:
-    return max(int(df.sparkSession.sparkContext.defaultParallelism) * 4, 8)
+#: Series that a task holds at a time.
+_AT_ONCE = 1024
 
+Series = tuple[np.ndarray, np.ndarray]
 
-def _series(pdf: pd.DataFrame, date: str, value: str, fill_missing: bool) -> tuple[np.ndarray, pd.Series]:
-    pdf = pdf.sort_values(date)
-    dates = pd.to_datetime(pdf[date])
-    vals = pdf[value].astype(float)
-    if fill_missing and len(pdf):
-        full = pd.date_range(dates.iloc[0], dates.iloc[-1], freq="D")
-        vals = pd.Series(vals.to_numpy(), index=dates).reindex(full)
-        dates = pd.Series(full)
-        return vals.to_numpy(dtype=float), dates.reset_index(drop=True)
-    return vals.to_numpy(dtype=float), dates.reset_index(drop=True)
+
+def _per_series(
+    df: DataFrame, keys: list[str], date: str, value: str, columns: str,
+    results: Callable[[list[Series]], Iterator[pd.DataFrame]], fill_missing: bool = False,
+) -> DataFrame:
+    """The rows that ``results`` gives for each series of days and values, with its keys."""
+    point = F.struct(F.unix_date(F.col(date)).alias("day"), F.col(value).cast("double").alias("y"))
+    rows = df.where(F.col(date).isNotNull()).groupBy(*keys).agg(F.sort_array(F.collect_list(point)).alias("_series"))
+    rows = rows.select(*keys, F.col("_series.day").alias("_days"), F.col("_series.y").alias("_y"))
+    names = [*keys, *(c.split()[0] for c in columns.split(", "))]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in (b.iloc[k : k + _AT_ONCE] for b in batches for k in range(0, len(b), _AT_ONCE)):
+            series = [(np.asarray(d, np.int64), np.asarray(y, float)) for d, y in zip(batch["_days"], batch["_y"], strict=True)]
+            if fill_missing:
+                series = [_every_day(*one) for one in series]
+            for (_, own), out in zip(batch.iterrows(), results(series), strict=True):
+                if len(out):
+                    yield out.assign(**{k: [own[k]] * len(out) for k in keys})[names]
+
+    parts = max(int(df.sparkSession.sparkContext.defaultParallelism), 2)
+    return rows.repartition(parts, *keys).mapInPandas(run, f"{_key_schema(df, keys)}, {columns}")
+
+
+def _every_day(days: np.ndarray, y: np.ndarray) -> Series:
+    """The series with a NaN for each missing day."""
+    out = np.full(days[-1] - days[0] + 1, np.nan)
+    out[days - days[0]] = y
+    return np.arange(days[0], days[-1] + 1), out
+
+
+def _dates(days: np.ndarray) -> list:
+    return days.astype("datetime64[D]").astype(object).tolist()
+
+
+def _means(y: np.ndarray, f: sarima.Fit, steps: int, season: int) -> np.ndarray:
+    return sarima.forecast(y, f, steps, season)[0] if f.status in USABLE else np.full(steps, np.nan)
 
 
-def _empty(cols: list[str]) -> pd.DataFrame:
-    """An empty frame whose columns Arrow can cast to any Spark type."""
-    return pd.DataFrame({c: pd.Series([], dtype=object) for c in cols})
+#: Outcomes of a fit that give a forecast.
+USABLE = ("ok", "flat", "unconverged")
 
 
-def _prepare(df: DataFrame, keys: list[str], date: str, value: str) -> DataFrame:
-    return df.select(*keys, F.col(date).alias("_date"), F.col(value).cast("double").alias("_y")).repartition(
-        _partitions(df), *keys
-    )
+def _status(f: sarima.Fit) -> str:
+    """A forecast from a fit is fine if the series is flat, or if another start might have
+    given slightly better coefficients."""
+    return "ok" if f.status in USABLE else f.status
 
 
 def fit_per_key(
@@ -73,35 +99,12 @@ def fit_per_key(
     fill_missing: bool = False,
 ) -> DataFrame:
     """One row of maximum-likelihood coefficients per key."""
-    schema = _key_schema(df, keys) + ", " + ", ".join(f"{n} {t}" for n, t in FIT_FIELDS)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        y, _ = _series(pdf, "_date", "_y", fill_missing)
-        f = sarima.fit(y, season, min_days)
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(
-            phi=f.phi, theta=f.theta, seasonal_phi=f.seasonal_phi, seasonal_theta=f.seasonal_theta,
-            sigma2=f.sigma2, loglik=f.loglik, n_days=int(len(y)), status=f.status,
-        )
-        return pd.DataFrame([row])
-
-    return _prepare(df, keys, date, value).groupBy(*keys).applyInPandas(run, schema)
-
-
-def _forecast_rows(pdf, keys, y, dates, f: sarima.Fit, steps: int, season: int, z: float) -> pd.DataFrame:
-    last = dates.iloc[-1]
-    out = pd.DataFrame({"step": np.arange(1, steps + 1, dtype=np.int32)})
-    out["date"] = [(last + pd.Timedelta(days=int(h))).date() for h in out["step"]]
-    usable = f.status in ("ok", "unconverged")
-    if usable:
-        mean, se, lo, hi = sarima.forecast(y, f, steps, season, z)
-    else:
-        mean = se = lo = hi = np.full(steps, np.nan)
-    out["mean"], out["se"], out["lower"], out["upper"] = mean, se, lo, hi
-    out["status"] = f.status
-    for k in keys:
-        out[k] = pdf[k].iloc[0]
-    return out
+
+    def results(series: list[Series]) -> Iterator[pd.DataFrame]:
+        for (_, y), f in zip(series, sarima.fit_many([y for _, y in series], season, min_days), strict=True):
+            yield pd.DataFrame([{**vars(f), "n_days": len(y)}])
+
+    return _per_series(df, keys, date, value, ", ".join(f"{n} {t}" for n, t in FIT_FIELDS), results, fill_missing)
 
 
 def forecast_per_key(
@@ -116,21 +119,21 @@ def forecast_per_key(
     fill_missing: bool = False,
 ) -> DataFrame:
     """Fit each key on its whole series and forecast ``steps`` days past its last
-    date: ``step``, ``date``, ``mean``, ``se``, ``lower``, ``upper``, ``status``.
-    Bounds are unclipped; see :func:`clip_at_zero`."""
+    date: ``step``, ``date``, ``series_days``, ``mean``, ``se``, ``lower``, ``upper``,
+    ``status``. Bounds are unclipped; see :func:`clip_at_zero`."""
     z = _z(level)
-    schema = (
-        _key_schema(df, keys)
-        + ", step int, date date, mean double, se double, lower double, upper double, status string"
-    )
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        y, dates = _series(pdf, "_date", "_y", fill_missing)
-        f = sarima.fit(y, season, min_days)
-        out = _forecast_rows(pdf, keys, y, dates, f, steps, season, z)
-        return out[keys + ["step", "date", "mean", "se", "lower", "upper", "status"]]
+    def results(series: list[Series]) -> Iterator[pd.DataFrame]:
+        for (days, y), f in zip(series, sarima.fit_many([y for _, y in series], season, min_days), strict=True):
+            none = np.full(steps, np.nan)
+            mean, se, low, high = sarima.forecast(y, f, steps, season, z) if f.status in USABLE else (none, none, none, none)
+            ahead = np.arange(1, steps + 1)
+            yield pd.DataFrame(
+                {"step": ahead, "date": _dates(days[-1] + ahead), "series_days": len(y), "mean": mean, "se": se, "lower": low, "upper": high, "status": _status(f)}
+            )
 
-    return _prepare(df, keys, date, value).groupBy(*keys).applyInPandas(run, schema)
+    columns = "step int, date date, series_days bigint, mean double, se double, lower double, upper double, status string"
+    return _per_series(df, keys, date, value, columns, results, fill_missing)
 
 
 def backtest_per_key(
@@ -148,36 +151,8 @@ def backtest_per_key(
     ``predicted`` (unclipped; null when the fit is not usable), ``absolute_error``,
     ``status``.
     """
-    schema = (
-        _key_schema(df, keys)
-        + ", date date, actual bigint, predicted double, absolute_error double, status string"
-    )
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        y, dates = _series(pdf, "_date", "_y", False)
-        cols = keys + ["date", "actual", "predicted", "absolute_error", "status"]
-        if len(y) <= holdout:
-            return _empty(cols)
-        train, test = y[:-holdout], y[-holdout:]
-        f = sarima.fit(train, season, min_days)
-        if f.status in ("ok", "unconverged"):
-            pred = sarima.forecast(train, f, holdout, season)[0]
-        else:
-            pred = np.full(holdout, np.nan)
-        out = pd.DataFrame(
-            {
-                "date": [d.date() for d in dates.iloc[-holdout:]],
-                "actual": test.astype(np.int64),
-                "predicted": pred,
-                "absolute_error": np.abs(test - pred),
-                "status": f.status,
-            }
-        )
-        for k in keys:
-            out[k] = pdf[k].iloc[0]
-        return out[cols]
-
-    return _prepare(df, keys, date, value).groupBy(*keys).applyInPandas(run, schema)
+    rolling = rolling_backtest_per_key(df, keys, value, date, 1, holdout, holdout, season, min_days)
+    return rolling.select(*keys, "date", "actual", "predicted", "absolute_error", "status")
 
 
 def rolling_backtest_per_key(
@@ -185,52 +160,35 @@ def rolling_backtest_per_key(
     keys: list[str],
     value: str,
     date: str = "date",
-    origins: int = 4,
+    origins: int | None = 4,
     spacing: int = 7,
     horizon: int = 14,
     season: int = 7,
     min_days: int = sarima.MIN_TRAIN_DAYS,
 ) -> DataFrame:
     """Backtest from several forecast origins: the last origin leaves ``horizon``
-    days after it, earlier ones step back by ``spacing`` days. One row per (key,
-    origin, horizon step) with actual, prediction and absolute error."""
-    schema = (
-        _key_schema(df, keys)
-        + ", origin_date date, horizon int, date date, actual bigint, predicted double,"
-        + " absolute_error double, status string"
-    )
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        y, dates = _series(pdf, "_date", "_y", False)
-        parts = []
-        for o in range(origins):
-            n_train = len(y) - horizon - o * spacing
-            if n_train < 1:
-                continue
-            train, test = y[:n_train], y[n_train : n_train + horizon]
-            f = sarima.fit(train, season, min_days)
-            pred = sarima.forecast(train, f, horizon, season)[0] if f.status in ("ok", "unconverged") else np.full(horizon, np.nan)
-            part = pd.DataFrame(
-                {
-                    "origin_date": dates.iloc[n_train - 1].date(),
-                    "horizon": np.arange(1, horizon + 1, dtype=np.int32),
-                    "date": [d.date() for d in dates.iloc[n_train : n_train + horizon]],
-                    "actual": test.astype(np.int64),
-                    "predicted": pred,
-                    "absolute_error": np.abs(test - pred),
-                    "status": f.status,
-                }
-            )
-            parts.append(part)
-        cols = keys + ["origin_date", "horizon", "date", "actual", "predicted", "absolute_error", "status"]
-        if not parts:
-            return _empty(cols)
-        out = pd.concat(parts, ignore_index=True)
-        for k in keys:
-            out[k] = pdf[k].iloc[0]
-        return out[cols]
-
-    return _prepare(df, keys, date, value).groupBy(*keys).applyInPandas(run, schema)
+    days after it, earlier ones step back by ``spacing`` days. Without a number of
+    ``origins``, all that have ``min_days`` before them are used. One row per (key, origin,
+    horizon step) with actual, prediction and absolute error."""
+
+    def results(series: list[Series]) -> Iterator[pd.DataFrame]:
+        sizes = []
+        for _, y in series:
+            most = (len(y) - horizon - (min_days if origins is None else 1)) // spacing + 1
+            sizes.append([len(y) - horizon - k * spacing for k in range(max(0, most if origins is None else min(most, origins)))])
+        fits = iter(sarima.fit_many([y[:n] for (_, y), own in zip(series, sizes, strict=True) for n in own], season, min_days))
+        for (days, y), own in zip(series, sizes, strict=True):
+            parts = []
+            for n, f in zip(own, fits):
+                actual, predicted = y[n : n + horizon], _means(y[:n], f, horizon, season)
+                parts.append(pd.DataFrame({
+                    "origin_date": _dates(days[n - 1 : n]) * horizon, "horizon": np.arange(1, horizon + 1), "date": _dates(days[n : n + horizon]),
+                    "actual": actual.astype(np.int64), "predicted": predicted, "absolute_error": np.abs(actual - predicted), "status": _status(f),
+                }))
+            yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
+
+    columns = "origin_date date, horizon int, date date, actual bigint, predicted double, absolute_error double, status string"
+    return _per_series(df, keys, date, value, columns, results)
 
 
 def clip_at_zero(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -252,13 +210,3 @@ def _z(level: float) -> float:
         else:
             hi = mid
     return (lo + hi) / 2
-
-
-__all__ = [
-    "fit_per_key",
-    "forecast_per_key",
-    "backtest_per_key",
-    "rolling_backtest_per_key",
-    "clip_at_zero",
-    "mae",
-]

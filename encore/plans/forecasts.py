@@ -17,6 +17,7 @@ from encore import workspace
 from encore.operators import series
 from encore.operators.forecasting import closed_form
 from encore.operators.forecasting import spark as fc
+from encore.operators.forecasting.sarima import MIN_TRAIN_DAYS
 from encore.plans import reports
 from encore.schema import USER
 from encore.sources import sinks
@@ -144,6 +145,62 @@ def forecast_given_ar_coefficients(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def given_ar_forecast_sql(phi: float, seasonal_phi: float, steps: int = HORIZON, s: int = 7) -> str:
+    """The forecast with fixed autoregressive coefficients as common table expressions over
+    ``dense (userid, date, total_session_count)`` and a query, for Spark and DuckDB.
+
+    With the differences multiplied in, the model says that the weighted sum of a day and
+    the 2 s + 2 days before it is noise. ``psi`` is the effect of a day's noise on later
+    days, from which the forecast follows as a weighted sum of the last days.
+    """
+    d = [1.0] + [0.0] * (2 * s + 2)
+    for lag, weight in ((1, phi), (1, 1.0), (s, seasonal_phi), (s, 1.0)):
+        d = [x - weight * (d[i - lag] if i >= lag else 0.0) for i, x in enumerate(d)]
+    order = len(d) - 1
+    weights = {i: -x for i, x in enumerate(d) if i and x}
+    noise = " ".join(f"- ({a!r}) * lag(y, {i}) OVER u" for i, a in weights.items())
+    following = " + ".join(f"({a!r}) * p{i}" for i, a in weights.items())
+    shifted = ", ".join(f"p{i}" for i in range(1, order))
+    return f"""
+weights AS (SELECT * FROM (VALUES {", ".join(f"({i}, CAST({a!r} AS DOUBLE))" for i, a in weights.items())}) AS v(i, a)),
+psi AS (
+  SELECT 0 AS j, CAST(1 AS DOUBLE) AS p1, {", ".join(f"CAST(0 AS DOUBLE) AS p{i}" for i in range(2, order + 1))}
+  UNION ALL
+  SELECT j + 1, {following}, {shifted} FROM psi WHERE j < {steps - 1}
+),
+days AS (
+  SELECT userid, date, CAST(total_session_count AS DOUBLE) AS y, row_number() OVER (PARTITION BY userid ORDER BY date DESC) AS back
+  FROM dense
+),
+noise AS (SELECT userid, y {noise} AS e FROM days WINDOW u AS (PARTITION BY userid ORDER BY date)),
+users AS (SELECT userid, avg(e * e) AS sigma2 FROM noise GROUP BY userid HAVING count(*) >= {order + 2}),
+ends AS (SELECT userid, max(date) AS last_date FROM days GROUP BY userid),
+spread AS (SELECT j + 1 AS step, sqrt(sum(p1 * p1) OVER (ORDER BY j)) AS width FROM psi),
+shares AS (
+  SELECT p.j + w.i - b.back + 1 AS step, b.back, sum(w.a * p.p1) AS share
+  FROM psi p CROSS JOIN weights w JOIN (SELECT i AS back FROM (VALUES {", ".join(f"({i})" for i in range(1, order + 1))}) AS v(i)) b ON b.back <= w.i
+  WHERE p.j + w.i - b.back + 1 <= {steps}
+  GROUP BY p.j + w.i - b.back + 1, b.back
+),
+means AS (SELECT d.userid, s.step, sum(s.share * d.y) AS mean FROM days d JOIN shares s ON s.back = d.back GROUP BY d.userid, s.step)
+SELECT m.userid, m.step, CAST(e.last_date + m.step * INTERVAL '1' DAY AS DATE) AS date,
+       greatest(m.mean, 0) AS forecasted_sessions,
+       greatest(m.mean - 1.959964 * sqrt(u.sigma2) * s.width, 0) AS lower_bound,
+       greatest(m.mean + 1.959964 * sqrt(u.sigma2) * s.width, 0) AS upper_bound
+FROM means m JOIN users u ON u.userid = m.userid JOIN ends e ON e.userid = m.userid JOIN spread s ON s.step = m.step
+"""
+
+
+#: For another engine, over the tables ``plays`` and ``profiles``.
+FORECAST_GIVEN_AR_COEFFICIENTS_SQL = f"WITH RECURSIVE {reports.DAILY_SESSIONS_PER_USER_CTES}, {given_ar_forecast_sql(0.5, 0.3)}"
+
+
+def forecast_given_ar_coefficients_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``forecast_given_ar_coefficients`` as an SQL statement."""
+    user_series(spark, data_dir).createOrReplaceTempView("dense")
+    return spark.sql(f"WITH RECURSIVE {given_ar_forecast_sql(0.5, 0.3)}")
+
+
 # ---------------------------------------------------------------- fitted model
 
 
@@ -192,14 +249,25 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.rolling_backtest_per_key(user_series(spark, data_dir), [USER], VALUE, origins=4, spacing=7, horizon=14)
 
 
+def rolling_origin_backtest_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each user's forecast loses accuracy: the mean absolute error 1 to 30 days
+    ahead, from every forecast origin that leaves 30, 60, 90 ... days and enough before it."""
+    b = fc.rolling_backtest_per_key(user_series(spark, data_dir), [USER], VALUE, origins=None, spacing=HOLDOUT, horizon=HOLDOUT)
+    return b.groupBy(USER, "horizon").agg(
+        F.count("*").alias("origins"), F.count("predicted").alias("fitted"), F.avg("absolute_error").alias("mae")
+    )
+
+
 FORECAST_COLUMNS = ["date", "forecasted_sessions", "lower_bound", "upper_bound"]
 
 
-def clipped_forecast(dense: DataFrame, keys: list[str], value: str = VALUE, fill_missing: bool = False) -> DataFrame:
-    f = fc.forecast_per_key(dense, keys, value, steps=HORIZON, fill_missing=fill_missing)
+def clipped_forecast(
+    dense: DataFrame, keys: list[str], value: str = VALUE, fill_missing: bool = False, min_days: int = MIN_TRAIN_DAYS
+) -> DataFrame:
+    f = fc.forecast_per_key(dense, keys, value, steps=HORIZON, min_days=min_days, fill_missing=fill_missing)
     f = fc.clip_at_zero(f, ["mean", "lower", "upper"])
     return f.select(
-        *keys, "step", "date", F.col("mean").alias("forecasted_sessions"),
+        *keys, "step", "date", "series_days", F.col("mean").alias("forecasted_sessions"),
         F.col("lower").alias("lower_bound"), F.col("upper").alias("upper_bound"), "status",
     )
 
@@ -257,8 +325,9 @@ def top_user_backtest_mae(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_user_session_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second job, part two: the top user's 90-day forecast with 95% bounds,
-    clipped at zero, dates as text, written as CSV with a header."""
-    f = clipped_forecast(top_user_series(spark, data_dir), [USER])
+    clipped at zero, dates as text, written as CSV with a header. It is made however
+    short the user's series is."""
+    f = clipped_forecast(top_user_series(spark, data_dir), [USER], min_days=1)
     f = f.select(F.date_format("date", "yyyy-MM-dd").alias("date"), "forecasted_sessions", "lower_bound", "upper_bound")
     out = workspace.run_dir(spark, "top_user_session_forecast")
     sinks.write_csv(f.coalesce(1), out)
