@@ -88,7 +88,8 @@ products derived from this software without specific prior written permission.
 
 #: Licence files mostly start with a title.
 _TITLES = ["MIT License", "ISC License", "BSD 2-Clause License", "BSD 3-Clause License"]
-TEXTS += [(licence, f"{title}\n\n{text}") for title, (licence, text) in zip(_TITLES, TEXTS)]
+_MIT_TITLES = ["The MIT License", "The MIT License (MIT)", "MIT License (MIT)"]
+TEXTS += [(licence, f"{title}\n\n{text}") for title, (licence, text) in zip(_TITLES, TEXTS)] + [("MIT", f"{title}\n\n{TEXTS[0][1]}") for title in _MIT_TITLES]
 
 #: Licence and digest of its canonical text, for licences too long to keep here.
 DIGESTS = [

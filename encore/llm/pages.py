@@ -29,6 +29,8 @@ INLINE = frozenset(
 )
 #: Elements without a page's readable text.
 HIDDEN = frozenset("head title script style noscript template iframe object svg math canvas audio video select textarea button".split())
+#: Elements that a page's head may hold; any other ends a head that was left open.
+IN_HEAD = frozenset("title script style noscript template".split())
 #: Elements without an end tag.
 EMPTY = frozenset("area base br col embed frame hr img input link meta param source track".split())
 #: An element of these kinds ends an open one of the same group within the same parent.
@@ -72,6 +74,9 @@ class Page(HTMLParser):
             if tag in ("br", "hr"):
                 self.texts.append((self.open[-1][1], " "))
             return
+        head = next((k for k, (name, _) in enumerate(self.open) if name == "head"), None)
+        if head is not None and tag not in IN_HEAD:
+            self._end(head)
         if tag not in INLINE:
             self._end_siblings(tag)
             marks = dict(attrs)

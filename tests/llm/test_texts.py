@@ -102,9 +102,10 @@ def test_main_text_of_other_templates(spark):
         (1, "<html><body><nav><ul><li><a href=/>Menu</a></ul></nav><article><h1>A &amp; B</h1><p>One <b>t</b>wo\n three<p>Four<script>no()</script></article><footer>End</footer>"),
         (2, "<body><div class='cookie notice'><p>Cookies</p></div><div class=content><h1>T</h1><p>a</p><p>b</p><div class=comments><p>no</p><p>no</p></div></div><aside>c</aside>"),
         (3, None), (4, ""), (5, "<![if x]><p"),
+        (6, "<html><head><meta charset=utf-8><title>no</title><script>no()</script><body><article><h1>T</h1><p>No end of head.</article>"),
     ]
     out = extract_main_text(spark.createDataFrame(pages, "page_id long, html string"), MainText().learn(PAGES))
-    assert [r.text for r in out.orderBy("page_id").collect()] == ["A & B One two three Four", "T a b", "", "", ""]
+    assert [r.text for r in out.orderBy("page_id").collect()] == ["A & B One two three Four", "T a b", "", "", "", "T No end of head."]
 
 
 def test_one_of_each_group_of_similar_lines(spark):
