@@ -51,7 +51,8 @@ def test_backtests(spark, sf001, series):
     mae = rows.groupby("userid").absolute_error.mean()
     assert forecasts.all_users_backtest_mae(spark, sf001).toPandas().set_index("userid").mae.to_dict() == pytest.approx(mae.to_dict(), rel=1e-4, nan_ok=True)
     both = forecasts.model_vs_baseline_backtest(spark, sf001).toPandas().set_index("userid")
-    assert both.model_mae.to_dict() == pytest.approx(mae.to_dict(), rel=1e-4, nan_ok=True) and (both.baseline_mae >= 0).all()
+    assert set(both.index) == {u for u, y in long.items() if len(y) >= 47}  # 17 days before the held-out ones
+    assert both.model_mae.to_dict() == pytest.approx(mae[both.index].to_dict(), rel=1e-4, nan_ok=True) and (both.baseline_mae >= 0).all()
     top = forecasts.top_user_session_backtest(spark, sf001).toPandas()
     assert len(top) == 30 and forecasts.top_user_backtest_mae(spark, sf001).first()["mae"] == pytest.approx(top.absolute_error.mean(), rel=1e-4)
 
