@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore import workspace
@@ -18,7 +18,7 @@ from encore.schema import USER
 KEYS = ["level", USER]
 COLUMNS = [*KEYS, "date", "base_sessions", "error_variance", "sessions"]
 #: Series that never change would have no error; theirs is taken to be this at least.
-LEAST_VARIANCE = 0.01
+LEAST_DEVIATION = 0.1
 
 
 def series_to(counts: DataFrame, end: dt.date) -> DataFrame:
@@ -32,26 +32,33 @@ def series_to(counts: DataFrame, end: dt.date) -> DataFrame:
 
 
 def base_forecasts(dense: DataFrame, steps: int) -> DataFrame:
-    """The fitted model's forecast of each series and the variance of its errors, on average
-    over the ``steps`` days. Series that are too short or can't be fitted go on with their
-    mean, and err by their own variance."""
+    """The fitted model's forecast of each series, and the ``deviation`` of its errors a day
+    ahead. Series that are too short or can't be fitted go on with their mean, and err by
+    their own deviation."""
     found = fc.forecast_per_key(dense, KEYS, VALUE, steps=steps)
-    own = dense.groupBy(*KEYS).agg(F.avg(VALUE).alias("_mean"), F.var_pop(VALUE).alias("_spread"))
-    errors = found.groupBy(*KEYS).agg(F.avg(F.col("se") * F.col("se")).alias("_error"))
+    found = found.withColumn("_error", F.min("se").over(Window.partitionBy(*KEYS)))
+    own = dense.groupBy(*KEYS).agg(F.avg(VALUE).alias("_mean"), F.stddev_pop(VALUE).alias("_spread"))
     same = [F.col(f"f.{k}").eqNullSafe(F.col(f"o.{k}")) for k in KEYS]
-    own = own.alias("o").join(errors.alias("f"), same).select(*(f"o.{k}" for k in KEYS), "_mean", "_spread", "_error")
-    variance = F.greatest(F.coalesce("_error", "_spread"), F.lit(LEAST_VARIANCE))
+    deviation = F.greatest(F.coalesce("_error", "_spread"), F.lit(LEAST_DEVIATION))
     return found.alias("f").join(own.alias("o"), same).select(
-        *(f"f.{k}" for k in KEYS), "date", F.coalesce("mean", "_mean").alias("base_sessions"), variance.alias("error_variance")
+        *(f"f.{k}" for k in KEYS), "date", F.coalesce("mean", "_mean").alias("base_sessions"), deviation.alias("deviation")
     )
 
 
 def reconciled_forecast(counts: DataFrame, end: dt.date, steps: int, path: str) -> DataFrame:
     """Forecasts for the ``steps`` days after ``end``, written to ``path``. The unreconciled
-    ones are kept beside them, so that the models are fitted once."""
+    ones are kept beside them, so that the models are fitted once.
+
+    Users' errors go the same way, as no user has less than no session. The variance of
+    their sum is therefore the square of their summed deviations, of which each user gets a
+    share by deviation.
+    """
     spark = counts.sparkSession
     base_forecasts(series_to(counts, end), steps).write.parquet(f"{path}-base")
     base = spark.read.parquet(f"{path}-base")
+    summed = base.where("level = 'user'").groupBy("date").agg(F.sum("deviation").alias("n")).agg(F.max("n")).first()[0]
+    other = F.when(F.col("level") == "user", F.lit(summed)).otherwise(F.col("deviation"))
+    base = base.withColumn("error_variance", F.col("deviation") * other)
     total = base.where("level = 'total'")
     users = reconcile(base.where("level = 'user'"), total, "base_sessions", "error_variance", name="sessions")
     users.select(*COLUMNS).write.parquet(f"{path}/part=users")

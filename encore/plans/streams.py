@@ -84,6 +84,15 @@ def streaming_daily_session_counts(spark: SparkSession, data_dir: str) -> DataFr
     return S.read_user_daily(spark, out)
 
 
+def compact_streamed_session_counts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Take in the plays that have arrived, then compact the stored session state. Returns the
+    daily session counts that a reader gets from it."""
+    out, ck = _dirs(spark, "streaming_daily_session_counts", data_dir)
+    S.user_sessions(S.play_stream(spark, data_dir, max_files=max_files), tables.read_profiles_table(spark, data_dir), out, ck)
+    S.compact_user_sessions(spark, out)
+    return S.read_user_daily(spark, out)
+
+
 STREAMING_DISTINCT_PLAYS_SQL = reports.DISTINCT_PLAYS_SQL
 STREAMING_INGEST_PLAY_DROPS_SQL = ingest.INGEST_PLAY_DROPS_SQL
 STREAMING_DAILY_SESSION_COUNTS_SQL = reports.DAILY_SESSION_COUNTS_PER_USER_SQL

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from encore.operators import cleaning, sessions
 from encore.schema import DEFAULT_GAP_SECONDS, PLAY_COLUMNS, PLAY_SCHEMA, TIME, TRACK_ID, TRACK_NAME, USER
 from encore.sources import tsv
-from encore.workspace import read_written
+from encore.workspace import numbered, read_written
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 # Tables that batches write, with the batch that wrote each row.
@@ -33,6 +33,14 @@ HOURLY_COUNTS = f"hour_start timestamp, {USER} string, plays bigint, batch_id bi
 SESSION_STATE = (
     f"{USER} string, {sessions.BUCKET} bigint, _lo bigint, _hi bigint, _n bigint, _first_ts timestamp, _last_ts timestamp, batch_id bigint"
 )
+_BUCKET_FIELDS = [sessions.BUCKET, "_lo", "_hi", "_n", "_first_ts", "_last_ts"]
+#: Session state after compaction: a row per user and UTC date.
+COMPACT_STATE = (
+    f"{USER} string, date date, buckets array<struct<{sessions.BUCKET}: bigint, _lo: bigint, _hi: bigint, _n: bigint,"
+    " _first_ts: timestamp, _last_ts: timestamp>>"
+)
+#: Folders that this process has written, which compaction may remove.
+_WRITTEN: set[str] = set()
 
 
 def play_stream(spark: SparkSession, folder: str, pattern: str = "plays.parquet*", max_files: int | None = None) -> DataFrame:
@@ -74,6 +82,7 @@ def _batch_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None =
             .partitionBy("batch_id")
             .parquet(path)
         )
+        _WRITTEN.add(f"{path}/batch_id={batch_id}")
 
     return write
 
@@ -162,12 +171,53 @@ def user_sessions(stream: DataFrame, profiles: DataFrame, out: str, checkpoint:
     run_available(w.option("checkpointLocation", checkpoint))
 
 
-def _sessions(spark: SparkSession, out: str, gap_seconds: int) -> sessions.Sessions:
-    merged = read_written(spark, out, SESSION_STATE).groupBy(USER, sessions.BUCKET).agg(
+def _compacted(out: str) -> str:
+    return f"{out}-compacted"
+
+
+def _merged_state(spark: SparkSession, out: str) -> DataFrame:
+    """The state of each user's buckets: the newest complete compaction and later batches."""
+    state = read_written(spark, out, SESSION_STATE)
+    if done := numbered(spark, _compacted(out), "batches"):
+        days = spark.read.schema(COMPACT_STATE).parquet(f"{_compacted(out)}/batches={done[-1]}")
+        days = days.select(USER, F.explode("buckets").alias("b")).select(USER, "b.*")
+        state = state.where(F.col("batch_id") >= done[-1]).select(*days.columns).union(days)
+    return state.groupBy(USER, sessions.BUCKET).agg(
         F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"), F.sum("_n").alias("_n"),
         F.min("_first_ts").alias("_first_ts"), F.max("_last_ts").alias("_last_ts"),
     )
-    return sessions.Sessions(sessions.number_buckets(merged, gap_seconds=gap_seconds), USER, TIME, gap_seconds)
+
+
+def compact_user_sessions(spark: SparkSession, out: str, gap_seconds: int = DEFAULT_GAP_SECONDS) -> None:
+    """Merge the state that batches have left into one table with a row per user and date.
+
+    Call it between batches. The table counts once its write is complete: until then, and
+    after a stop, readers get the one before and the batches since. What that one had
+    replaced is removed then, if this process wrote it, so readers that began before the
+    compaction can finish. Without new batches, nothing happens.
+    """
+    newest = read_written(spark, out, SESSION_STATE).agg(F.max("batch_id")).first()[0]
+    done = numbered(spark, _compacted(out), "batches")
+    if newest is None or (done and newest < done[-1]):
+        return
+    date = sessions.bucket_day(F.col(sessions.BUCKET), gap_seconds)
+    days = _merged_state(spark, out).groupBy(USER, date.alias("date")).agg(F.collect_list(F.struct(*_BUCKET_FIELDS)).alias("buckets"))
+    target = f"{_compacted(out)}/batches={newest + 1}"
+    days.write.mode("overwrite").parquet(target)
+    _WRITTEN.add(target)
+    if done:
+        _remove_written(spark, [f"{out}/batch_id={n}" for n in range(done[-1])] + [f"{_compacted(out)}/batches={n}" for n in done[:-1]])
+
+
+def _remove_written(spark: SparkSession, folders: list[str]) -> None:
+    for folder in _WRITTEN.intersection(folders):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        _WRITTEN.discard(folder)
+
+
+def _sessions(spark: SparkSession, out: str, gap_seconds: int) -> sessions.Sessions:
+    return sessions.Sessions(sessions.number_buckets(_merged_state(spark, out), gap_seconds=gap_seconds), USER, TIME, gap_seconds)
 
 
 def read_user_sessions(spark: SparkSession, out: str, now: int | None = None, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:

@@ -65,6 +65,14 @@ def committed(spark: SparkSession, path: str) -> bool:
     return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
 
 
+def numbered(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The numbers n of the complete tables ``name=n`` in the folder ``path``, in order."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [f.getPath().getName() for f in system.listStatus(folder)] if system.exists(folder) else []
+    return sorted(int(f.split("=")[1]) for f in found if f.startswith(f"{name}=") and committed(spark, f"{path}/{f}"))
+
+
 def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A table that a job of the library wrote; empty if nothing was written yet."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

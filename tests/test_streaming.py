@@ -91,3 +91,29 @@ def test_streams_read_folders_of_files_and_empty_logs(spark, sf001):
         assert streams.streaming_session_summary(spark, folder).count() == sessions.find_sessions(clean).timed().count()
         assert rows(streams.streaming_daily_session_counts(spark, folder)) == rows(reports.daily_session_counts_per_user(spark, folder).select("userid", "date", "total_session_count"))
         assert (streams.streaming_song_play_counts(spark, folder).count() > 0) == (name == "many") == (streams.streaming_hourly_listeners(spark, folder).count() > 0)
+
+
+def test_compacted_session_state_reads_the_same(spark, odd):
+    inbox, work = tempfile.mkdtemp(prefix="stream-"), tempfile.mkdtemp(prefix="stream-")
+    plays, profiles = tables.read_plays(spark, odd), tables.read_profiles_table(spark, odd)
+    pairs = split_into_files(plays, work, "plays", 6)
+    out, ck = os.path.join(work, "sessions"), os.path.join(work, "ck")
+
+    def compacted():
+        before = rows(S.read_user_daily(spark, out)), rows(S.read_user_sessions(spark, out))
+        earlier = S.read_user_daily(spark, out)
+        S.compact_user_sessions(spark, out)
+        assert before == (rows(S.read_user_daily(spark, out)), rows(S.read_user_sessions(spark, out)))
+        assert rows(earlier) == before[0]  # a reader that began before
+        return sorted(f for f in os.listdir(f"{out}-compacted"))
+
+    for k, done in ((0, ["batches=2"]), (2, ["batches=2", "batches=4"]), (4, ["batches=4", "batches=6"])):
+        arrive([(s, os.path.join(inbox, os.path.basename(d))) for s, d in pairs[k : k + 2]])
+        S.user_sessions(S.play_stream(spark, inbox, pattern="plays-*.parquet", max_files=1), profiles, out, ck)
+        assert compacted() == done == compacted()
+    assert rows(S.read_user_daily(spark, out)) == rows(reports.daily_session_counts_per_user(spark, odd))
+    assert sorted(f for f in os.listdir(out) if f.startswith("batch_id")) == ["batch_id=4", "batch_id=5"]
+    days = spark.read.parquet(f"{out}-compacted/batches=6")
+    assert days.count() == days.select("userid", "date").distinct().count()
+    os.makedirs(f"{out}-compacted/batches=9")  # a compaction that was stopped
+    assert rows(S.read_user_daily(spark, out)) == rows(reports.daily_session_counts_per_user(spark, odd))
