@@ -96,6 +96,27 @@ def test_many_series_are_fitted_as_one_by_one():
         assert together.loglik == pytest.approx(alone.loglik, abs=1e-5) and together.status == alone.status
 
 
+def test_joint_filters_equal_those_of_one_series():
+    r = np.random.default_rng(5)
+    series = [r.poisson(3, n).astype(float) for n in (300, 90, 40, 18)]
+    params = np.array([(0.3, 0.2, -0.4, 0.5), (0.0, -0.9, 0.1, -0.95), (-0.6, 0.7, 0.1, -0.3), (0.9, -0.2, 0.8, -0.9)])
+    w, lengths = sarima._columns([sarima.difference(y) for y in series], 0.0)
+    alone = np.array([sarima.concentrated_loglik(y, p) for y, p in zip(series, params)])
+    assert np.stack(sarima.logliks(w, lengths, params)[:2], axis=1) == pytest.approx(alone, rel=1e-8)
+    fits = [sarima.Fit(*p, 1.0, 0.0, "ok", len(y)) for y, p in zip(series, params)]
+    for y, f, ahead in zip(series, fits, sarima.mean_forecasts(series, fits, 30), strict=True):
+        assert ahead == pytest.approx(sarima.forecast(y, f, 30)[0], abs=1e-6)
+
+
+def test_joint_filter_of_levels_with_missing_days():
+    r = np.random.default_rng(6)
+    series = [np.where(r.random(n) < 0.3, np.nan, r.poisson(3, n)) for n in (200, 90, 40)]
+    params = np.array([(0.3, 0.2, -0.4, 0.5), (0.0, -0.5, 0.1, -0.5), (1.0, 0.0, 0.0, 0.0)])
+    got = np.stack(sarima.level_logliks(sarima._columns(series, np.nan)[0], params), axis=1)
+    assert got[:2] == pytest.approx(np.array([sarima.concentrated_loglik(y, p) for y, p in zip(series[:2], params)]), abs=1e-2)
+    assert not np.isfinite(got[2, 0])  # isn't stationary, which doesn't stop the others
+
+
 def fixed_ar(y, phi, sphi, steps):
     """The next days by the recursion on the differences."""
     y = list(y)
