@@ -1,7 +1,7 @@
 """Data-quality reports on the play log and profiles.
 
-All are aggregations with map-side partial aggregation; none keeps more than one
-group's aggregate buffer per key in memory.
+All are aggregations; none keeps more than one group's aggregate buffer per key in
+memory. Those over whole plays, which hardly repeat, deal the rows out first.
 """
 
 from __future__ import annotations
@@ -13,10 +13,17 @@ from encore.operators.cleaning import known_profiles
 from encore.schema import PLAY_COLUMNS, TIME, TRACK_ID, TRACK_NAME, USER
 
 
+def _equal_rows_together(plays: DataFrame) -> DataFrame:
+    """Deal plays out by all six columns. To group them where they are read would have each
+    task hold nearly every row of its part of the file."""
+    return plays.repartition(*PLAY_COLUMNS)
+
+
 def repeated_plays(plays: DataFrame) -> DataFrame:
     """Distinct play rows occurring twice or more, with ``copies`` (nulls equal)."""
     return (
-        plays.groupBy(*PLAY_COLUMNS)
+        _equal_rows_together(plays.select(*PLAY_COLUMNS))
+        .groupBy(*PLAY_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
@@ -24,7 +31,7 @@ def repeated_plays(plays: DataFrame) -> DataFrame:
 
 def distinct_plays(plays: DataFrame) -> DataFrame:
     """The play log with exact repeated rows removed (all six columns, nulls equal)."""
-    return plays.select(*PLAY_COLUMNS).dropDuplicates(PLAY_COLUMNS)
+    return _equal_rows_together(plays.select(*PLAY_COLUMNS)).dropDuplicates(PLAY_COLUMNS)
 
 
 def duplicate_profiles(profiles: DataFrame) -> DataFrame:
@@ -81,7 +88,7 @@ def play_log_quality(plays: DataFrame, profiles: DataFrame) -> DataFrame:
     times and the time range."""
     ids = known_profiles(profiles).select(USER).distinct().withColumn("_known", F.lit(True))
     tagged = plays.select(*PLAY_COLUMNS).join(ids, on=USER, how="left")
-    per_row = tagged.groupBy(*PLAY_COLUMNS).agg(
+    per_row = _equal_rows_together(tagged).groupBy(*PLAY_COLUMNS).agg(
         F.count(F.lit(1)).alias("_copies"), F.max("_known").alias("_known")
     )
     n = F.col("_copies")

@@ -29,3 +29,10 @@ def test_one_user_filter_reaches_the_scan(spark, odd):
 def test_dense_series_reads_the_log_once_without_artists(spark, odd):
     scans = [line for line in plan(reports.dense_daily_series(spark, odd)).split("\n") if "ReadSchema" in line and "track_name" in line]
     assert len(scans) == 1 and "artist" not in scans[0]
+
+
+def test_whole_plays_are_dealt_out_before_they_are_grouped(spark, odd):
+    for job in (reports.repeated_plays, reports.distinct_plays):
+        plan = job(spark, odd)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning")  # the plan starts with the last step
