@@ -3,7 +3,8 @@
 Lines that are equal but for case and punctuation share an id. The others meet by the blocks
 of their SimHash, see :mod:`.simhash`. The lines of a block are compared with one of them
 first. Only where that leaves several groups, each line is also compared with the first of
-every other group. Of each connected group one occurrence stays.
+every other group. Lines of any length are similar by the same edit distance. Of each
+connected group one occurrence stays.
 """
 
 from __future__ import annotations
@@ -15,15 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.simhash import LONG_WORDS, SIMILARITY, line_keys
+from encore.llm.simhash import SIMILARITY, line_keys
 from encore.llm.tables import components, stored
 from encore.llm.texts import flat, slices
 
 #: Lines of fewer bytes are only equal if their punctuation is too.
 PLAIN = 20
-#: Lines of more characters are compared by their runs of three words, as alignment takes the
-#: square of the length; this share of the different runs has to be the same.
-ALIGNED, SAME_RUNS = 4096, 0.7
 #: Documents are told apart by this many values when only some of them are needed.
 _MARKS = 1 << 20
 
@@ -44,15 +42,39 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def _triples(parts: Column) -> Column:
-    """Hashes of the different runs of three words or letters."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size(parts) - 3, F.lit(0)))
-    return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(*(F.get(parts, i + k) for k in range(3)))))
-
-
-def _passages(line: Column) -> Column:
-    words = F.split(line, " ")
-    return _with(F.when(F.char_length(line) > LONG_WORDS * F.size(words), F.split(line, "")).otherwise(words), _triples)
+def _alike(left: str, right: str) -> int:
+    """How many characters the texts have in common at the start."""
+    low, high = 0, min(len(left), len(right))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if left[low:middle] == right[low:middle] else (low, middle - 1)
+    return low
+
+
+def edits_within(left: str, right: str, most: int) -> bool:
+    """Whether at most ``most`` characters have to be put in, left out or replaced to make one
+    text from the other. Each bit of the integers stands for a character of ``left`` (the
+    bit-parallel method of Myers)."""
+    start = _alike(left, right)
+    left, right = left[start:], right[start:]
+    end = _alike(left[::-1], right[::-1])
+    left, right = left[: len(left) - end], right[: len(right) - end]
+    if not left or not right:
+        return len(left) + len(right) <= most
+    codes = np.frombuffer(left.encode("utf-32-le"), np.uint32)
+    places = {chr(c): int.from_bytes(np.packbits(codes == c, bitorder="little").tobytes(), "little") for c in np.unique(codes)}
+    every, last = (1 << len(left)) - 1, len(left) - 1
+    up, down, distance = every, 0, len(left)
+    for done, char in enumerate(right, 1):
+        same = places.get(char, 0)
+        level = (((same & up) + up) ^ up) | same | down
+        right_up, right_down = down | (every & ~(level | up)), level & up
+        distance += (right_up >> last & 1) - (right_down >> last & 1)
+        if distance - (len(right) - done) > most:
+            return False
+        right_up, right_down = (right_up << 1 | 1) & every, right_down << 1 & every
+        up, down = right_down | (every & ~(level | right_up)), level & right_up
+    return distance <= most
 
 
 def hashed_lines(docs: DataFrame) -> DataFrame:
@@ -95,10 +117,7 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     pairs = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
     short, long = F.least(F.char_length("left"), F.char_length("right")), F.greatest(F.char_length("left"), F.char_length("right"))
     pairs = pairs.withColumn("most", F.floor(F.round(long * (1 - SIMILARITY), 6)).cast("int")).where(long - short <= F.col("most"))
-    left, right = _passages(F.col("left")), _passages(F.col("right"))
-    by_runs = F.size(F.array_intersect(left, right)) >= SAME_RUNS * F.greatest(F.size(left), F.size(right))
-    # the distance is -1 if it is over the most edits
-    return pairs.where(F.when(long > ALIGNED, by_runs).otherwise(F.expr("levenshtein(`left`, `right`, most) >= 0"))).select("a", "b")
+    return pairs.where(F.udf(lambda *line: edits_within(*line), "boolean")("left", "right", "most")).select("a", "b")
 
 
 def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:

@@ -152,6 +152,29 @@ def test_scattered_typos_and_texts_without_line_breaks(spark):
     assert len(gone) >= 37
 
 
+def test_lines_of_all_lengths_are_similar_by_the_same_measure(spark):
+    rows = []
+    for i, size in enumerate((300, 1200)):  # words; the second line has over 4,096 characters
+        words = prose(5000 + i, size).split()
+        typos = [w[:-1] + "q" if k % 4 == 0 else w for k, w in enumerate(words)]  # made up: few runs of three words are left
+        rows += [(i, " ".join(words), *"abc"), (100 + i, " ".join(typos), *"abc")]
+    texts = spark.createDataFrame([(r[0], r[1]) for r in rows], "id long, normal string")
+    pairs = spark.createDataFrame([(100, 0), (101, 1), (101, 0)], "a long, b long")
+    assert {(r.a, r.b) for r in lines._similar(pairs, texts).collect()} == {(100, 0), (101, 1)}
+
+
+def test_edits_are_counted_exactly():
+    r = random.Random(5)
+    for _ in range(300):
+        left, right = ("".join(r.choice("abé") for _ in range(r.randrange(12))) for _ in range(2))
+        row = list(range(len(right) + 1))
+        for i, x in enumerate(left, 1):
+            before, row = row, [i]
+            for j, y in enumerate(right, 1):
+                row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+        assert lines.edits_within(left, right, row[-1]) and not lines.edits_within(left, right, row[-1] - 1)
+
+
 def test_documents_with_little_of_their_own(spark):
     shared = "\n".join(prose(4000 + i, 12) for i in range(9))
     rows = [(1, shared, *"abc"), (2, shared + "\n" + prose(1, 12), *"abc"), (3, shared + "\n" + prose(2, 100), *"abc")]
