@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.llm.simhash import SIMILARITY, line_keys
@@ -94,10 +94,8 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
     return lines.mapInArrow(hashed, "doc_id long, line_no int, id long, keys array<long>")
 
 
-def _texts(docs: DataFrame, lines: DataFrame, ids: DataFrame) -> DataFrame:
-    """``id`` and ``normal`` text of each of ``ids``."""
-    places = lines.select("id", "doc_id", "line_no").join(ids, "id").groupBy("id").agg(F.min(F.struct("doc_id", "line_no")).alias("place"))
-    places = stored(places.select("id", "place.*"), "line-places")
+def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``id`` and ``normal`` text of the lines at ``places``."""
     mark = F.pmod(F.xxhash64("doc_id"), F.lit(_MARKS))
     marks = places.select(mark.alias("mark")).distinct()  # at most _MARKS rows, so that these can be broadcast
     texts = docs.select("doc_id", "text", mark.alias("mark")).join(F.broadcast(marks), "mark", "left_semi")
@@ -123,10 +121,13 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``id`` and ``group``, the smallest id that similar lines lead to, of all lines that
     are similar to a line with a smaller id."""
-    keyed = lines.select("id", F.explode("keys").alias("key"))
-    first = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
-    shared = stored(keyed.join(first, "key").distinct(), "line-keys")
-    texts = _texts(docs, lines, shared.select("id").distinct())
+    different = lines.groupBy("id").agg(F.min(F.struct("doc_id", "line_no", "keys")).alias("line"))
+    key = Window.partitionBy("key")
+    keyed = different.select("id", "line.doc_id", "line.line_no", F.explode("line.keys").alias("key"))
+    keyed = keyed.withColumn("first", F.min("id").over(key)).withColumn("last", F.max("id").over(key))
+    shared = stored(keyed.where("first < last").drop("last"), "line-keys")
+    texts = _texts(docs, stored(shared.select("id", "doc_id", "line_no").distinct(), "line-places"))
+    shared = shared.select("key", "id", "first")
     near = stored(_similar(shared.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct(), texts), "similar-lines")
     groups = components(near).toDF("id", "group")
     # lines of a key that are not yet in one group

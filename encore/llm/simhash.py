@@ -1,78 +1,77 @@
 """SimHash of lines in blocks, in NumPy.
 
-Each feature of a line votes on the bits of one block of the hash only, so that a change
-leaves most blocks as they are, and similar lines have a block in common. A line's features
-are its pairs of words; for short lines and those without spaces, they are its triples of
-bytes.
+A line's features are its runs of a few characters. Each belongs to one block of the hash, and
+those with the least hashes of a block vote on its bits. A change leaves most blocks as they
+are, so similar lines have a block in common. Lines that only share frequent runs don't.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-from encore.llm.texts import BYTE_VALUES, RollingHash, mixed, words
+from encore.llm.texts import BYTE_VALUES, RollingHash, mixed
 
 #: Share of characters that similar lines have in common, by edit distance.
 SIMILARITY = 0.9
-#: Octave of the length in bytes from which on pairs of words are features, unless words have
-#: more bytes than ``LONG_WORDS`` on average.
-BY_WORDS, LONG_WORDS = 8, 12
-#: Blocks of the hash by octave; longer lines have the last number of blocks.
-BLOCKS = np.array([4, 4, 4, 4, 8, 12, 16, 16, 12])
-#: After these octaves, the share of features that vote halves with each octave.
-FULL_WORDS, FULL_TRIPLES = 8, 7
-#: A block needs this many votes.
-VOTES = 3
+#: Blocks of the hash, and characters of a run, by octave of the length in characters. Longer
+#: lines have the last numbers.
+BLOCKS = np.array([4, 4, 4, 4, 6, 12, 16, 16, 12])
+RUNS = np.array([2, 2, 2, 2, 3, 4, 5, 5, 7])
+#: Features that vote in a block, and the fewest that make a key.
+VOTERS, VOTES = 5, 3
 
 #: Every fourth bit: 16 counters of up to 15 votes in 64 bits.
 _COUNTERS = np.uint64(0x1111111111111111)
+#: Bits of a feature that are left beside the number of its line and block.
+_BITS = 43
 
 
-def _votes(features: np.ndarray, line: np.ndarray, octave: np.ndarray, full: int) -> tuple[np.ndarray, np.ndarray]:
-    """Line and key of each block. ``octave`` is that of the line for each feature."""
-    share = np.left_shift(np.uint64(1), np.maximum(octave - full, 0).astype(np.uint64))
-    used = (features >> np.uint64(40)) % share == 0
-    features, line, octave = features[used], line[used], octave[used]
-    blocks = BLOCKS[np.minimum(octave, len(BLOCKS) - 1)].astype(np.uint64)
-    place = line * 32 + (features % blocks).astype(np.int64)
-    order = np.lexsort((features, place))
-    features, place, octave = features[order], place[order], octave[order]
-    once = np.r_[True, (place[1:] != place[:-1]) | (features[1:] != features[:-1])][: len(place)]  # repeated words vote once
-    features, place, octave = features[once], place[once], octave[once]
+def _voters(features: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """The least different features of each place, below the place's number, in order."""
+    both = np.sort(place.astype(np.uint64) << np.uint64(_BITS) | features >> np.uint64(64 - _BITS))
+    both = both[np.r_[True, both[1:] != both[:-1]][: len(both)]]
+    place = both >> np.uint64(_BITS)
+    return both[np.r_[np.ones(VOTERS, bool), place[VOTERS:] != place[:-VOTERS]][: len(both)]]
+
+
+def _keys(voters: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Line and key of each block. ``kind`` is that of each line."""
+    place = (voters >> np.uint64(_BITS)).astype(np.int64)
     first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]][: len(place)])
-    if not len(first):
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     number = np.diff(np.r_[first, len(place)])
-    key = mixed((place[first] % 32 + 32 * octave[first]).astype(np.uint64) + np.uint64(1))
-    lift = np.maximum(7 - number // 2, 0).astype(np.uint64) * _COUNTERS  # to 8 where more than half have voted for a bit
+    if not len(first):
+        return first, voters
+    place, votes = place[first], mixed(voters << np.uint64(64 - _BITS))
+    key = mixed((place % 16 + 16 * kind[place // 16] + 1).astype(np.uint64))
+    lift = (7 - number // 2).astype(np.uint64) * _COUNTERS  # to 8 where more than half have voted for a bit
     for bit in range(3):
-        votes = np.add.reduceat(features >> np.uint64(bit) & _COUNTERS, first) + lift
-        key = mixed(key ^ (votes & _COUNTERS << np.uint64(3)))
-    enough = number >= VOTES
-    return place[first][enough] // 32, key[enough]
+        key = mixed(key ^ (np.add.reduceat(votes >> np.uint64(bit) & _COUNTERS, first) + lift & _COUNTERS << np.uint64(3)))
+    return place[number >= VOTES] // 16, key[number >= VOTES]
 
 
 def line_keys(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Line and key, in order of the lines, for each block of the hash of each line. A line
     that may be the longer one of a pair across two octaves has the keys of both."""
+    starts = np.flatnonzero(data & 0xC0 != 0x80)  # of characters
+    ends = np.searchsorted(starts, ends)
     size = np.diff(ends)
-    starts, stops, word_ends = words(data, ends)
-    word = RollingHash(BYTE_VALUES[data]).of(starts, stops)
-    word[:-1] = mixed(word[:-1] * np.uint64(3) + word[1:])
-    word_line = np.repeat(np.arange(len(size)), np.diff(word_ends))
-    paired = np.r_[word_line[1:] == word_line[:-1], False][: len(word)]
-    triple = mixed(data[:-2].astype(np.uint64) | data[1:-1].astype(np.uint64) << np.uint64(8) | data[2:].astype(np.uint64) << np.uint64(16))
-    triple_line = np.repeat(np.arange(len(size)), size)[: max(0, len(data) - 2)]
-    inside = np.arange(len(triple)) + 3 <= ends[1:][triple_line]
-    unspaced = size > LONG_WORDS * np.maximum(np.diff(word_ends), 1)
-    own, lower = (np.log2(np.maximum(n, 1)).astype(np.int64) for n in (size, np.ceil(size * SIMILARITY)))
+    starts, sums = np.r_[starts, len(data)], RollingHash(BYTE_VALUES[data])
+    own, lower = (np.minimum(np.log2(np.maximum(n, 1)).astype(np.int64), len(BLOCKS) - 1) for n in (size, np.ceil(size * SIMILARITY)))
     found = []
-    for octave, use in ((own, size > 0), (lower, (lower < own) & (size > 0))):
-        by_words = use & (octave >= BY_WORDS) & ~unspaced
-        chosen = by_words[word_line] & paired
-        found.append(_votes(word[chosen], word_line[chosen], octave[word_line[chosen]], FULL_WORDS))
-        chosen = inside & (use & ~by_words)[triple_line]
-        found.append(_votes(triple[chosen], triple_line[chosen], octave[triple_line[chosen]], FULL_TRIPLES))
+    for kind, use in ((own, size > 0), (lower, lower < own)):
+        number = np.where(use, np.maximum(size - RUNS[kind] + 1, 0), 0)
+        line = np.repeat(np.arange(len(size)), number)
+        at = np.arange(len(line)) + np.repeat(ends[:-1] - np.cumsum(number) + number, number)
+        features = sums.of(starts[at], starts[at + RUNS[kind][line]])
+        place = line * 16 + (features % BLOCKS[kind][line].astype(np.uint64)).astype(np.int64)
+        # most features of a long line are too large to vote
+        most = np.minimum(3.0 * VOTERS * BLOCKS[kind] / np.maximum(number, 1), 1.0) * (2.0**64 - 2048)
+        small = features <= most.astype(np.uint64)[line]
+        voters = _voters(features[small], place[small])
+        full = np.bincount((voters >> np.uint64(_BITS + 4)).astype(np.int64), minlength=len(size)) == VOTERS * BLOCKS[kind]
+        rest = ~full[line]
+        voters = np.r_[voters[full[(voters >> np.uint64(_BITS + 4)).astype(np.int64)]], _voters(features[rest], place[rest])]
+        found.append(_keys(voters, kind))
     line, key = np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
     order = np.argsort(line, kind="stable")
     return line[order], key[order]

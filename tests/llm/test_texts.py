@@ -5,12 +5,15 @@ from __future__ import annotations
 import random
 import textwrap
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from encore.llm import contamination, digests, language, licences, lines, mixing
 from encore.llm.labelled_pages import PAGES
 from encore.llm.licence_texts import TEXTS
 from encore.llm.pages import MainText, extract_main_text
+from encore.llm.simhash import line_keys
+from encore.llm.texts import flat
 from tests.llm.rows import frame, prose
 
 
@@ -175,6 +178,14 @@ def test_edits_are_counted_exactly():
         assert lines.edits_within(left, right, row[-1]) and not lines.edits_within(left, right, row[-1] - 1)
 
 
+def test_lines_that_only_share_frequent_runs_do_not_meet():
+    r = random.Random(6)
+    parts = ["the", "ing", "and", "er", "on", "re", "th", "in", "ha", "es", "ed", "of"]
+    made = ["".join(r.choice(parts) + " " * (r.random() < 0.4) for _ in range(32)).strip() for _ in range(8000)]
+    _, keys = line_keys(*flat(pa.array(made)))
+    assert len(keys) - len(set(keys.tolist())) < len(made) / 10
+
+
 def test_documents_with_little_of_their_own(spark):
     shared = "\n".join(prose(4000 + i, 12) for i in range(9))
     rows = [(1, shared, *"abc"), (2, shared + "\n" + prose(1, 12), *"abc"), (3, shared + "\n" + prose(2, 100), *"abc")]
