@@ -114,7 +114,9 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of ``pairs`` of ids ``a`` and ``b`` whose lines are similar."""
     pairs = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
     short, long = F.least(F.char_length("left"), F.char_length("right")), F.greatest(F.char_length("left"), F.char_length("right"))
-    pairs = pairs.withColumn("most", F.floor(F.round(long * (1 - SIMILARITY), 6)).cast("int")).where(long - short <= F.col("most"))
+    pairs = pairs.withColumn("most", F.floor(F.round(long * (1 - SIMILARITY), 6)).cast("int"))
+    # lines too short for an edit that have the same letters differ in punctuation, which counts there
+    pairs = pairs.where((F.col("most") > 0) & (long - short <= F.col("most")))
     return pairs.where(F.udf(lambda *line: edits_within(*line), "boolean")("left", "right", "most")).select("a", "b")
 
 
