@@ -108,6 +108,14 @@ def test_joint_filters_equal_those_of_one_series():
         assert ahead == pytest.approx(sarima.forecast(y, f, 30)[0], abs=1e-6)
 
 
+def test_joint_forecasts_equal_those_of_one_series():
+    r = np.random.default_rng(7)
+    series = [np.where(r.random(n) < gaps, np.nan, r.poisson(3, n)) for n, gaps in ((200, 0.3), (90, 0.0), (40, 0.3), (30, 0.0), (12, 0.0))]
+    fits = [sarima.Fit(0.3, -0.5, -0.4, 0.5, 2.0, 0.0, "ok", len(y)) for y in series]
+    for y, f, mean, se in zip(series, fits, *sarima.forecast_many(series, fits, 30), strict=True):
+        assert np.stack([mean, se]) == pytest.approx(np.stack(sarima.forecast(y, f, 30)[:2]), abs=1e-4)
+
+
 def test_joint_filter_of_levels_with_missing_days():
     r = np.random.default_rng(6)
     series = [np.where(r.random(n) < 0.3, np.nan, r.poisson(3, n)) for n in (200, 90, 40)]

@@ -128,6 +128,25 @@ def test_fit_recovers_coefficients_and_beats_zero_model():
     assert f.loglik >= ll0
 
 
+@pytest.mark.parametrize("y", [[0] * 10 + [1, 1] + [0] * 5, [*range(9), 9, 9, *range(11, 17)], [0] * 5 + [*range(1, 9), 10, 12, 14, 16, 18]])
+def test_nearly_regular_series_get_a_forecast(y):
+    """Their coefficients are at the edge of what is stationary."""
+    y = np.array(y, float)
+    f = sarima.fit(y)
+    mean, se, lo, hi = sarima.forecast(y, f, 14)
+    assert np.isfinite([mean, se, lo, hi]).all() and (se >= 0).all()
+    assert np.stack(sarima.forecast_many([y], [f], 14))[:, 0] == pytest.approx(np.stack([mean, se]), abs=1e-3)
+
+
+def test_search_finds_the_likeliest_coefficients():
+    y = simulate(200, (0.5, -0.3, 0.0, -0.5), seed=4)
+    gaps = np.where(np.arange(len(y)) % 9 == 4, np.nan, y)
+    for f, own in zip(sarima.fit_many([y, gaps]), (y, gaps), strict=True):
+        best = np.array([f.phi, f.theta, f.seasonal_phi, f.seasonal_theta])
+        for change in 0.02 * np.r_[np.eye(4), -np.eye(4)]:
+            assert sarima.concentrated_loglik(own, np.clip(best + change, -0.999, 0.999))[0] <= f.loglik + 1e-2
+
+
 def test_short_series_is_not_fitted():
     assert sarima.fit(np.arange(16.0)).status == "short"
 
