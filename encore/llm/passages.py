@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from encore.llm.tables import stored
 from encore.llm.texts import RollingHash, flat, mixed, slices
 
 
@@ -179,7 +180,7 @@ def without_repeats(docs: DataFrame, kind: Windows, index: Callable[[DataFrame],
     ``index`` maps the output of ``shared_contents`` to ``key``, ``passage`` and ``windows``,
     whose bit i is set if the passage's i-th window occurs in a document of a lower key.
     """
-    repeated = repeated_passages(docs, kind)
+    repeated = stored(repeated_passages(docs, kind), "repeated-passages")  # far smaller than what is shuffled for it
     shared = index(shared_contents(docs, repeated, kind)).groupBy("key").agg(F.collect_list(F.struct("passage", "windows")).alias("shared"))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ import pytest
 from encore.llm.jaccard import Similar, one_of_each, similar_documents
 from encore.llm.substrings import SuffixAutomaton, remove_repeated_words
 from encore.llm.suffixes import remove_repeated_bytes
+from encore.llm.tables import stored
 from tests.llm.rows import documents, frame
 
 
@@ -74,3 +75,17 @@ def test_similar_documents(spark, monkeypatch, similar, block):
 def test_empty_tables(spark):
     empty = frame(spark, [])
     assert [f(empty).count() for f in (remove_repeated_words, remove_repeated_bytes, similar_documents)] == [0, 0, 0]
+
+
+def test_stored_tables_leave_nothing_shuffled_behind(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f for f in str(files.getAllFiles().mkString("\n")).split("\n") if "shuffle_" in f}
+    before = shuffled()
+    counts = stored(frame(spark).groupBy("doc_id").count(), "counts")
+    assert shuffled() <= before
+    assert counts.count() == 20
+
+
+def test_passages_are_settled_before_texts_are_shuffled(spark):
+    for remove in (remove_repeated_words, remove_repeated_bytes):
+        assert "Window" not in remove(frame(spark))._jdf.queryExecution().optimizedPlan().toString()
