@@ -123,13 +123,12 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``id`` and ``group``, the smallest id that similar lines lead to, of all lines that
     are similar to a line with a smaller id."""
-    different = lines.groupBy("id").agg(F.min(F.struct("doc_id", "line_no", "keys")).alias("line"))
     key = Window.partitionBy("key")
-    keyed = different.select("id", "line.doc_id", "line.line_no", F.explode("line.keys").alias("key"))
+    keyed = lines.select("id", "keys").dropDuplicates(["id"]).select("id", F.explode("keys").alias("key"))
     keyed = keyed.withColumn("first", F.min("id").over(key)).withColumn("last", F.max("id").over(key))
     shared = stored(keyed.where("first < last").drop("last"), "line-keys")
-    texts = _texts(docs, stored(shared.select("id", "doc_id", "line_no").distinct(), "line-places"))
-    shared = shared.select("key", "id", "first")
+    places = lines.join(shared.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.min(F.struct("doc_id", "line_no")).alias("place"))
+    texts = _texts(docs, stored(places.select("id", "place.*"), "line-places"))
     near = stored(_similar(shared.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct(), texts), "similar-lines")
     groups = components(near).toDF("id", "group")
     # lines of a key that are not yet in one group
